@@ -249,10 +249,8 @@ SELECT segment, customers, {round_half_up_sql('avg_gmv', 2)} AS avg_gmv,
 FROM seg"""
 )
 
-DESCRIBE_SEGMENTS_SQL = (
-    "WITH "
-    + CLEAN_PURCHASES_SQL
-    + """,
+# Segment labels from the stand-in segments, as common table expressions over ``clean``.
+SEGMENT_LABELS_CTE_SQL = """
 per_customer AS (
     SELECT customer_id, CAST(customer_id % 8 AS INTEGER) AS segment, count(*) AS purchases,
            CAST(sum(gmv) AS DOUBLE) / count(*) AS avg_gmv, avg(tickets) AS avg_tickets,
@@ -265,14 +263,16 @@ q AS (
 m AS (
     SELECT segment, avg(avg_gmv) AS mg, avg(avg_tickets) AS mt, avg(purchases) AS mp,
            avg(return_rate) AS mr
-    FROM per_customer GROUP BY segment)
-SELECT segment,
-       CASE WHEN mg <= g1 THEN 'low' WHEN mg > g2 THEN 'high' ELSE 'mid' END || ' spend, ' ||
-       CASE WHEN mt > t2 THEN 'many tickets' WHEN mp > p2 THEN 'high frequency'
-            ELSE 'moderate frequency' END || ', ' ||
-       CASE WHEN mr >= 0.5 THEN 'round trip' ELSE 'one-way' END AS label
-FROM m CROSS JOIN q"""
-)
+    FROM per_customer GROUP BY segment),
+labels AS (
+    SELECT segment,
+           CASE WHEN mg <= g1 THEN 'low' WHEN mg > g2 THEN 'high' ELSE 'mid' END || ' spend, ' ||
+           CASE WHEN mt > t2 THEN 'many tickets' WHEN mp > p2 THEN 'high frequency'
+                ELSE 'moderate frequency' END || ', ' ||
+           CASE WHEN mr >= 0.5 THEN 'round trip' ELSE 'one-way' END AS label
+    FROM m CROSS JOIN q)"""
+
+DESCRIBE_SEGMENTS_SQL = "WITH " + CLEAN_PURCHASES_SQL + "," + SEGMENT_LABELS_CTE_SQL + "\nSELECT segment, label FROM labels"
 
 HEAVY_USERS_BY_SEGMENT_SQL = (
     "WITH "

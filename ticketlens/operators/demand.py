@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.cleaning import CLEAN_PURCHASES_SQL, hour_of_day, stand_in_segment
-from ticketlens.operators.customers import HEAVY_FLAGS_SQL, purchase_count_threshold
+from ticketlens.operators.customers import HEAVY_FLAGS_SQL, SEGMENT_LABELS_CTE_SQL, purchase_count_threshold
 from ticketlens.operators.joins import hot_key_split_join
 
 # Raw columns the demand pipeline reads.
@@ -217,3 +217,27 @@ PEAK_ROWS_SQL = (
     + "\nSELECT segment, hour, purchases, tickets, gmv, heavy_purchases, heavy_ratio, score, hour_rank"
     + " FROM peaks"
 )
+
+TOP_HOURS_MATRIX_FROM_PURCHASES_SQL = (
+    "WITH "
+    + ENRICHED_SQL
+    + """
+SELECT segment,
+       coalesce(max(CASE WHEN hour_rank = 1 THEN lpad(hour::VARCHAR, 2, '0') || 'h00' END), '—') AS top_1,
+       coalesce(max(CASE WHEN hour_rank = 2 THEN lpad(hour::VARCHAR, 2, '0') || 'h00' END), '—') AS top_2,
+       coalesce(max(CASE WHEN hour_rank = 3 THEN lpad(hour::VARCHAR, 2, '0') || 'h00' END), '—') AS top_3,
+       coalesce(max(CASE WHEN hour_rank = 4 THEN lpad(hour::VARCHAR, 2, '0') || 'h00' END), '—') AS top_4,
+       coalesce(max(CASE WHEN hour_rank = 5 THEN lpad(hour::VARCHAR, 2, '0') || 'h00' END), '—') AS top_5
+FROM peaks GROUP BY segment"""
+)
+
+SEGMENT_PEAK_HOURS_WITH_LABELS_SQL = (
+    "WITH "
+    + ENRICHED_SQL
+    + ","
+    + SEGMENT_LABELS_CTE_SQL
+    + """
+SELECT p.segment, p.hour, p.purchases, p.tickets, p.gmv, p.heavy_purchases, p.heavy_ratio, p.score, p.hour_rank,
+       l.label
+FROM peaks p LEFT JOIN labels l USING (segment)"""
+)

@@ -243,3 +243,36 @@ CARRIER_OPPORTUNITY_FROM_PURCHASES_SQL = (
 SELECT carrier, sum(opportunity) AS opportunity, count(*) AS recommendations
 FROM hourly5 WHERE segment = 2 GROUP BY carrier"""
 )
+
+
+def _kpi_report_from_purchases_sql() -> str:
+    from ticketlens.operators.reports import KPI_REPORT_SQL
+
+    return (
+        _PIPELINE
+        + f""",
+segment_profiles AS (
+    SELECT segment, count(*) AS customers, avg(avg_gmv) AS avg_gmv, avg(avg_tickets) AS avg_tickets,
+           avg(return_rate) AS return_rate
+    FROM (SELECT CAST(customer_id % 8 AS INTEGER) AS segment,
+                 CAST(sum(gmv) AS DOUBLE) / count(*) AS avg_gmv, avg(tickets) AS avg_tickets,
+                 avg(CAST(has_return AS INTEGER)) AS return_rate
+          FROM clean GROUP BY customer_id)
+    GROUP BY segment),
+rounded_profiles AS (
+    SELECT segment, customers, {round_half_up_sql('avg_gmv', 2)} AS avg_gmv,
+           {round_half_up_sql('avg_tickets', 2)} AS avg_tickets,
+           {round_half_up_sql('return_rate', 2)} AS return_rate
+    FROM segment_profiles),
+hour_peaks AS (SELECT *, CAST(NULL AS TIMESTAMP) AS processed_at FROM peaks),
+conversion_potential AS (
+    SELECT segment, hour, recommendations, gross_tickets, gain_tickets,
+           {round_half_up_sql('gain_revenue_raw', 2)} AS gain_revenue
+    FROM conversion)
+SELECT * FROM ("""
+        + KPI_REPORT_SQL.replace("FROM segment_profiles", "FROM rounded_profiles")
+        + ")"
+    )
+
+
+KPI_REPORT_FROM_PURCHASES_SQL = _kpi_report_from_purchases_sql()

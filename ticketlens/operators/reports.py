@@ -239,24 +239,23 @@ def peak_summary_report(busiest: DataFrame) -> DataFrame:
     )
 
 
-def kpi_report(profile: DataFrame, peaks: DataFrame, conversion: DataFrame) -> DataFrame:
-    """The eleven headline figures as (section, metric, value, detail) display texts.
-
-    overview: customers, avg_gmv, avg_tickets, return_rate from
-    ``business_overview``.  peaks: leaders by heavy ratio, GMV and purchases
-    among each segment's busiest hour, and the segment with the best mean score.
-    recommendations: totals of the conversion estimate.
-    """
-    overview = business_overview(profile).select(
+def kpi_overview(profile: DataFrame) -> DataFrame:
+    """Overview KPI rows from ``business_overview``: customers, avg_gmv, avg_tickets, return_rate."""
+    return business_overview(profile).select(
+        F.lit("overview").alias("section"),
         F.stack(
-            4,
+            F.lit(4),
             F.lit("customers"), br_integer("customers"),
             F.lit("avg_gmv"), br_money("avg_gmv", 2, space=False),
             F.lit("avg_tickets"), point_number("avg_tickets", 2),
             F.lit("return_rate"), percent("return_rate", 1),
-        ).alias("metric", "value")
-    ).select(F.lit("overview").alias("section"), "metric", "value", F.lit(None).cast("string").alias("detail"))
+        ).alias("metric", "value"),
+        F.lit(None).cast("string").alias("detail"),
+    )
+
 
+def kpi_peaks(peaks: DataFrame) -> DataFrame:
+    """Peak KPI rows: leaders by heavy ratio, GMV and purchases among busiest hours; best mean score."""
     leaders = peak_leaders(busiest_hour(peaks))
     at_hour = F.concat(segment_label("segment"), F.lit(" às "), hour_label("hour"))
     leader_rows = leaders.select(
@@ -277,15 +276,32 @@ def kpi_report(profile: DataFrame, peaks: DataFrame, conversion: DataFrame) -> D
         segment_label("segment").alias("value"),
         F.lit(None).cast("string").alias("detail"),
     )
-    totals = recommendation_totals(conversion).select(
+    return leader_rows.unionByName(best)
+
+
+def kpi_recommendations(conversion: DataFrame) -> DataFrame:
+    """Recommendation KPI rows from ``recommendation_totals``; counts are truncated to integers."""
+    return recommendation_totals(conversion).select(
+        F.lit("recommendations").alias("section"),
         F.stack(
-            3,
+            F.lit(3),
             F.lit("total_recommendations"), br_integer("recommendations"),
             F.lit("gain_tickets"), br_integer("gain_tickets"),
             F.lit("gain_revenue"), br_money("gain_revenue", 0),
-        ).alias("metric", "value")
-    ).select(F.lit("recommendations").alias("section"), "metric", "value", F.lit(None).cast("string").alias("detail"))
-    return overview.unionByName(leader_rows).unionByName(best).unionByName(totals)
+        ).alias("metric", "value"),
+        F.lit(None).cast("string").alias("detail"),
+    )
+
+
+def kpi_report(profile: DataFrame, peaks: DataFrame, conversion: DataFrame) -> DataFrame:
+    """The eleven headline figures as (section, metric, value, detail) display texts.
+
+    overview: customers, avg_gmv, avg_tickets, return_rate from
+    ``business_overview``.  peaks: leaders by heavy ratio, GMV and purchases
+    among each segment's busiest hour, and the segment with the best mean score.
+    recommendations: totals of the conversion estimate.
+    """
+    return kpi_overview(profile).unionByName(kpi_peaks(peaks)).unionByName(kpi_recommendations(conversion))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -367,3 +383,47 @@ SELECT metric, segment, hour, value FROM (
     FROM long_form WHERE value IS NOT NULL)
 WHERE pick = 1"""
 )
+
+
+def _br_sql(expr: str, decimals: int) -> str:
+    return f"translate(format('{{:,.{decimals}f}}', {expr}), ',.', '.,')"
+
+
+def _br_int_sql(expr: str) -> str:
+    return f"translate(format('{{:,d}}', CAST(trunc({expr}) AS BIGINT)), ',.', '.,')"
+
+
+def _pct_sql(expr: str, decimals: int) -> str:
+    return f"replace(format('{{:,.{decimals}f}}', {expr}), ',', '') || '%'"
+
+
+PROFILE_REPORT_SQL = f"""
+SELECT segment, {_br_int_sql('customers')} AS customers, 'R$ ' || {_br_sql('avg_gmv', 2)} AS avg_gmv,
+       median_gmv, avg_tickets, {_pct_sql('return_rate * 100', 2)} AS return_rate,
+       {_pct_sql('return_pct', 2)} AS return_pct
+FROM segment_profiles"""
+
+PEAK_SUMMARY_REPORT_SQL = f"""
+SELECT segment, lpad(hour::VARCHAR, 2, '0') || 'h00' AS hour_label, {_br_int_sql('purchases')} AS purchases,
+       'R$ ' || {_br_sql('gmv', 0)} AS gmv, {_pct_sql('heavy_ratio * 100', 1)} AS heavy_pct
+FROM ({BUSIEST_HOUR_SQL})"""
+
+KPI_REPORT_SQL = f"""
+WITH ov AS ({BUSINESS_OVERVIEW_SQL}),
+leaders AS ({PEAK_LEADERS_SQL}),
+best AS ({BEST_SEGMENT_BY_SCORE_SQL}),
+tot AS ({RECOMMENDATION_TOTALS_SQL})
+SELECT 'overview' AS section, 'customers' AS metric, {_br_int_sql('customers')} AS value, NULL AS detail FROM ov
+UNION ALL SELECT 'overview', 'avg_gmv', 'R$' || {_br_sql('avg_gmv', 2)}, NULL FROM ov
+UNION ALL SELECT 'overview', 'avg_tickets', replace(format('{{:,.2f}}', avg_tickets), ',', ''), NULL FROM ov
+UNION ALL SELECT 'overview', 'return_rate', {_pct_sql('return_rate * 100', 1)}, NULL FROM ov
+UNION ALL SELECT 'peaks', metric || '_leader',
+    CASE metric WHEN 'heavy_ratio' THEN 'Cluster ' || segment::VARCHAR || ' (' || {_pct_sql('value * 100', 1)} || ')'
+                WHEN 'gmv' THEN 'R$ ' || {_br_sql('value', 0)}
+                ELSE {_br_int_sql('value')} END,
+    CASE WHEN metric <> 'heavy_ratio' THEN 'Cluster ' || segment::VARCHAR || ' às ' || lpad(hour::VARCHAR, 2, '0') || 'h00' END
+FROM leaders
+UNION ALL SELECT 'peaks', 'best_mean_score', 'Cluster ' || segment::VARCHAR, NULL FROM best
+UNION ALL SELECT 'recommendations', 'total_recommendations', {_br_int_sql('recommendations')}, NULL FROM tot
+UNION ALL SELECT 'recommendations', 'gain_tickets', {_br_int_sql('gain_tickets')}, NULL FROM tot
+UNION ALL SELECT 'recommendations', 'gain_revenue', 'R$ ' || {_br_sql('gain_revenue', 0)}, NULL FROM tot"""

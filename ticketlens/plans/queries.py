@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticketlens import schemas
 from ticketlens.functions.cleaning import clean_purchases
-from ticketlens.operators import affinity, customers, demand, recommend, reports
+from ticketlens.operators import affinity, customers, demand, ingest, recommend, reports
+from ticketlens.sources import status
+from ticketlens.sources.delimited import parse_report_file
 from ticketlens.sources.tables import read_table
 
 # Parameter of the drill-down queries: the segment shown by default.
@@ -250,3 +253,39 @@ def approx_distinct_customers_by_hour(spark: SparkSession, data_dir: str) -> Dat
     return affinity.approx_distinct_customers_by_hour(
         _clean(spark, data_dir, ("customer_id", "purchased_at", "origin", "destination"))
     )
+
+
+# ------------------------------------------------------------ feed audits
+
+
+def duplicate_purchase_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.duplicate_purchase_audit(read_table(spark, data_dir, "purchases").select("purchase_id"))
+
+
+def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.late_arrival_audit(read_table(spark, data_dir, "purchases"))
+
+
+# ------------------------------------------------------------ report files
+
+
+def parse_profile_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_report_file(read_table(spark, data_dir, "report_files"), "segment_profile.csv", schemas.SEGMENT_PROFILES)
+
+
+def parse_peaks_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_report_file(read_table(spark, data_dir, "report_files"), "peak_hours.csv", schemas.HOUR_PEAKS)
+
+
+def parse_recommendation_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_report_file(
+        read_table(spark, data_dir, "report_files"), "recommendations.csv", schemas.RECOMMENDATIONS, ragged_tail=True
+    )
+
+
+def parse_conversion_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_report_file(read_table(spark, data_dir, "report_files"), "conversion.csv", schemas.CONVERSION_POTENTIAL)
+
+
+def report_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return status.report_file_status(read_table(spark, data_dir, "report_files"))
