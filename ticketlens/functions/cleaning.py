@@ -71,14 +71,17 @@ def clean_purchases(raw: DataFrame, columns: Iterable[str] | None = None) -> Dat
 
     ``columns`` names the raw columns a caller needs; only those (plus the key)
     are carried through the de-duplicating shuffle, so the scan reads no more
-    than the query uses.  The filter runs before the shuffle and the null checks
+    than the query uses.  Repeated deliveries of a purchase are exact copies,
+    so de-duplicating whole rows is de-duplicating the key; it plans as a hash
+    aggregate that drops copies map-side, where a key-only de-duplication would
+    need a sort-based ``first()`` per column.  The filter runs before the shuffle and the null checks
     on plain columns reach the Parquet reader as pushed filters.  The shuffle is
     keyed on ``purchase_id``, which is spread evenly even when one customer makes
     a large share of all purchases.
     """
     wanted = list(raw.columns) if columns is None else list(dict.fromkeys(["purchase_id", *columns]))
     needs_route = "origin" in wanted or "destination" in wanted or columns is None
-    kept = raw.where(is_valid()).select(*wanted).dropDuplicates(["purchase_id"])
+    kept = raw.where(is_valid()).select(*wanted).distinct()
     for city in ("origin", "destination"):
         if city in wanted:
             kept = kept.withColumn(city, strip_ws(city))

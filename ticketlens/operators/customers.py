@@ -44,21 +44,28 @@ def purchase_count_threshold(counts: DataFrame, quantile: float = 0.8, count_col
     The quantile is exact.  Customers are first reduced to a histogram of their
     counts, whose size is bounded by the number of distinct counts (at most
     about sqrt(2 × purchases)), and only that histogram is ordered in a single
-    task to accumulate it.  The comparison is done in decimals so that 0.8 is
-    exactly four fifths.
+    task to accumulate it.  The comparison is in integers -- cum × 10 ≥ total ×
+    8 for 0.8 -- so no rounding can move the threshold.
     """
     hist = counts.groupBy(count_col).agg(F.count(F.lit(1)).alias("n"))
     running = Window.orderBy(count_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everything = Window.partitionBy()
-    q = F.lit(Decimal(repr(quantile)))
+    num, den = quantile_ratio(quantile)
     return (
         hist.withColumn("cum", F.sum("n").over(running))
         .withColumn("total", F.sum("n").over(everything))
-        .where(F.col("cum").cast("decimal(38,0)") >= q * F.col("total").cast("decimal(38,0)"))
+        .where(F.col("cum") * F.lit(den) >= F.col("total") * F.lit(num))
         .agg(F.min(count_col).cast("long").alias("threshold"))
     )
 
 
+def quantile_ratio(quantile: float) -> tuple[int, int]:
+    """``quantile`` as an exact fraction of integers, from its decimal text (0.8 → (8, 10))."""
+    d = Decimal(repr(quantile))
+    den = 10 ** max(0, -d.as_tuple().exponent)
+    return int(d * den), den
+
+
 def purchase_counts(clean: DataFrame) -> DataFrame:
     """Clean purchases per customer."""
     return clean.groupBy("customer_id").agg(F.count(F.lit(1)).alias("purchases"))

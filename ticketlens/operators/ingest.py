@@ -32,9 +32,8 @@ CLEAN_COLUMNS = (
 def validated(raw: DataFrame) -> DataFrame:
     """One row per purchase_id with ``purchase_date`` and ``reason`` (first failing check, NULL if valid).
 
-    Repeated deliveries are exact copies, so they share their purchase date and
-    de-duplicating on (purchase_date, purchase_id) is de-duplicating on the
-    key.  The rows are range-partitioned on those two columns: that one shuffle
+    Repeated deliveries are exact copies, so de-duplicating whole rows is
+    de-duplicating the key (and runs as a hash aggregate).  The rows are range-partitioned on those two columns: that one shuffle
     both brings copies together and gives each task a contiguous run of dates,
     so a date-partitioned write produces a few files per date rather than one
     per task and date, and a busy date is still split across tasks.
@@ -42,7 +41,7 @@ def validated(raw: DataFrame) -> DataFrame:
     dated = raw.withColumn("purchase_date", F.to_date("purchased_at"))
     return (
         dated.repartitionByRange("purchase_date", "purchase_id")
-        .dropDuplicates(["purchase_date", "purchase_id"])
+        .distinct()
         .withColumn("reason", rejection_reason())
     )
 
@@ -84,7 +83,7 @@ def delay_hours() -> Column:
 
 def late_arrival_audit(raw: DataFrame, late_after_hours: float = 24.0) -> DataFrame:
     """Per purchase date: distinct purchases, those that reached the feed over a day late, and the largest delay."""
-    per_purchase = raw.select("purchase_id", "purchased_at", "loaded_at").dropDuplicates(["purchase_id"])
+    per_purchase = raw.select("purchase_id", "purchased_at", "loaded_at").distinct()
     return (
         per_purchase.withColumn("delay", delay_hours())
         .groupBy(F.to_date("purchased_at").alias("purchase_date"))
