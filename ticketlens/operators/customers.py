@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.cleaning import CLEAN_PURCHASES_SQL, hour_of_day, stand_in_segment
 from ticketlens.functions.formatting import round_half_up, round_half_up_sql
+from ticketlens.functions.quantiles import exact_percentiles
 
 FEATURE_COLUMNS = ("purchases", "avg_gmv", "avg_tickets", "return_rate", "avg_hour")
 
@@ -108,27 +109,27 @@ def segment_profile(customers: DataFrame) -> DataFrame:
     """Per segment: customers, mean and median of customer avg_gmv, mean avg_tickets and return_rate.
 
     Averaging is per customer first, then across customers; the median averages
-    the middle two values for an even count.  Figures are rounded half up to two
+    the middle two values for an even count, found by ``exact_percentiles`` so
+    that no task holds a whole segment.  Figures are rounded half up to two
     decimals.  Input: one row per customer with ``segment``, ``avg_gmv``,
     ``avg_tickets`` and ``return_rate``.
     """
-    return (
-        customers.groupBy("segment")
-        .agg(
-            F.count(F.lit(1)).alias("customers"),
-            F.avg("avg_gmv").alias("avg_gmv"),
-            F.median("avg_gmv").alias("median_gmv"),
-            F.avg("avg_tickets").alias("avg_tickets"),
-            F.avg("return_rate").alias("return_rate"),
-        )
-        .select(
-            F.col("segment").cast("int"),
-            "customers",
-            round_half_up("avg_gmv", 2).alias("avg_gmv"),
-            round_half_up("median_gmv", 2).alias("median_gmv"),
-            round_half_up("avg_tickets", 2).alias("avg_tickets"),
-            round_half_up("return_rate", 2).alias("return_rate"),
-        )
+    means = customers.groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("avg_gmv").alias("avg_gmv"),
+        F.avg("avg_tickets").alias("avg_tickets"),
+        F.avg("return_rate").alias("return_rate"),
+    )
+    medians = exact_percentiles(customers, "avg_gmv", [0.5], by="segment").select(
+        "segment", F.col("percentiles")[0].alias("median_gmv")
+    )
+    return means.join(medians, "segment", "left").select(
+        F.col("segment").cast("int"),
+        "customers",
+        round_half_up("avg_gmv", 2).alias("avg_gmv"),
+        round_half_up("median_gmv", 2).alias("median_gmv"),
+        round_half_up("avg_tickets", 2).alias("avg_tickets"),
+        round_half_up("return_rate", 2).alias("return_rate"),
     )
 
 
@@ -141,13 +142,18 @@ def describe_segments(customers: DataFrame) -> DataFrame:
     ``many tickets`` when its mean avg_tickets is above that feature's upper
     tercile, else ``high frequency`` when its mean purchase count is, else
     ``moderate frequency``.  A mean return rate of at least 0.5 is a ``round
-    trip`` segment.  The terciles are one row, broadcast to the segments.
+    trip`` segment.  The terciles are exact (``exact_percentiles``, bounded
+    memory) and form one row, broadcast to the segments.
     """
-    terciles = customers.agg(
-        *[
-            F.percentile(c, [1.0 / 3.0, 2.0 / 3.0]).alias(f"{c}_q")
-            for c in ("avg_gmv", "avg_tickets", "purchases")
-        ]
+    features = ("avg_gmv", "avg_tickets", "purchases")
+    long_form = customers.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in features])
+        ).alias("f")
+    ).select("f.feature", "f.value")
+    per_feature = exact_percentiles(long_form, "value", [1.0 / 3.0, 2.0 / 3.0], by="feature")
+    terciles = per_feature.groupBy().pivot("feature", list(features)).agg(F.first("percentiles")).select(
+        *[F.col(c).alias(f"{c}_q") for c in features]
     )
     means = customers.groupBy("segment").agg(
         F.avg("avg_gmv").alias("m_gmv"),

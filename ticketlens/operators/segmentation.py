@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from ticketlens.operators.customers import FEATURE_COLUMNS
 
-FIT_PARTITIONS = 16
 
 
 def model_features(features: DataFrame) -> DataFrame:
@@ -65,10 +64,13 @@ def fit_segments(features: DataFrame, k: int = 8, seed: int = 42, max_iter: int
 
     The standardized vectors are persisted (memory, spilling to disk) for the
     iterations and released afterwards; a lost block is recomputed from lineage.
+    The partition count is the session's shuffle partition setting, so it is
+    fixed for a given deployment and scales with it.
     """
+    partitions = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     prepared = (
         model_features(features)
-        .repartition(FIT_PARTITIONS, "customer_id")
+        .repartition(partitions, "customer_id")
         .sortWithinPartitions("customer_id")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )

@@ -55,20 +55,25 @@ def read_clean(spark: SparkSession, path: str) -> DataFrame:
 def customer_segments(raw: DataFrame, k: int = 8, seed: int = 42) -> tuple[DataFrame, SegmentModel, DataFrame]:
     """Fit segments on the clean customers of ``raw``: (per-customer features, model, customer→segment)."""
     clean = clean_purchases(raw, (*customers.FEATURE_INPUTS, "carrier"))
-    features = customers.customer_features(clean)
+    # Fitting, numbering and scoring each read the features; checkpointing them to the shared
+    # folder computes the purchase aggregation once and cuts the lineage the iterations carry.
+    features = customers.customer_features(clean).checkpoint()
     model = fit_segments(features, k=k, seed=seed)
     return features, model, model.assign(features)
 
 
 def segmentation_job(spark: SparkSession, raw: DataFrame, out_dir: str, k: int = 8, seed: int = 42) -> dict[str, str]:
-    """Fit the segment model; write the customer→segment table, the labelled profile and the model."""
+    """Fit the segment model; write the customer→segment table, the labelled profile and the model.
+
+    The customer table carries each customer's features beside the segment, so
+    the profile is computed from that written table rather than from purchases.
+    """
     features, model, assigned = customer_segments(raw, k, seed)
     paths = {"segments": f"{out_dir}/customer_segments", "profile": f"{out_dir}/segment_profile",
              "model": f"{out_dir}/model"}
     model.save(spark, paths["model"])
-    assigned.write.mode("overwrite").parquet(paths["segments"])
-    segments = spark.read.parquet(paths["segments"])
-    members = features.join(segments, "customer_id")
+    features.join(assigned, "customer_id").write.mode("overwrite").parquet(paths["segments"])
+    members = spark.read.parquet(paths["segments"])
     profile = customers.segment_profile(members).join(customers.describe_segments(members), "segment", "left")
     profile.write.mode("overwrite").parquet(paths["profile"])
     return paths
