@@ -26,10 +26,14 @@ REASONS = (
 )
 
 
+# White space trimmed from city names: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def strip_ws(col: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def route_key(origin: Column | str = "origin", destination: Column | str = "destination") -> Column:

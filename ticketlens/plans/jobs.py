@@ -22,6 +22,7 @@ from ticketlens.operators import affinity, customers, ingest, recommend, reports
 from ticketlens.operators.segmentation import SegmentModel, fit_segments
 from ticketlens.plans.queries import PIPELINE_INPUTS, PurchasePipeline
 from ticketlens.sources.delimited import as_schema, read_delimited, run_time, write_delimited
+from ticketlens.session import materialize
 from ticketlens.sources.status import check_tables
 
 # ------------------------------------------------------------------ ingest
@@ -55,9 +56,9 @@ def read_clean(spark: SparkSession, path: str) -> DataFrame:
 def customer_segments(raw: DataFrame, k: int = 8, seed: int = 42) -> tuple[DataFrame, SegmentModel, DataFrame]:
     """Fit segments on the clean customers of ``raw``: (per-customer features, model, customer→segment)."""
     clean = clean_purchases(raw, (*customers.FEATURE_INPUTS, "carrier"))
-    # Fitting, numbering and scoring each read the features; checkpointing them to the shared
+    # Fitting, numbering and scoring each read the features; writing them to the shared
     # folder computes the purchase aggregation once and cuts the lineage the iterations carry.
-    features = customers.customer_features(clean).checkpoint()
+    features = materialize(customers.customer_features(clean), "customer-features")
     model = fit_segments(features, k=k, seed=seed)
     return features, model, model.assign(features)
 

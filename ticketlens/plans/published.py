@@ -17,7 +17,7 @@ from ticketlens.functions.cleaning import clean_purchases
 from ticketlens.operators import customers, recommend, reports
 from ticketlens.plans import jobs
 from ticketlens.plans.queries import PIPELINE_INPUTS, PurchasePipeline
-from ticketlens.session import new_run_dir
+from ticketlens.session import materialize, new_run_dir
 from ticketlens.sources.delimited import read_delimited
 from ticketlens.sources.tables import read_table
 
@@ -98,9 +98,10 @@ def kpi_report_from_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     re-running the purchase pipeline.
     """
     run = new_run_dir(spark, "kpi")
-    pipeline = PurchasePipeline(spark, data_dir)
+    pipeline = PurchasePipeline(spark, data_dir, materialize=True)
     clean = clean_purchases(read_table(spark, data_dir, "purchases"), (*PIPELINE_INPUTS, "has_return"))
-    profile = customers.segment_profile(customers.with_segment(customers.per_customer_means(clean)))
+    per_customer = materialize(customers.with_segment(customers.per_customer_means(clean)), "kpi-customers")
+    profile = customers.segment_profile(per_customer)
     conversion = recommend.conversion_potential(pipeline.hourly_recommendations(5))
     inputs = {"profile": profile, "peaks": pipeline.peaks, "conversion": conversion}
     for name, df in inputs.items():

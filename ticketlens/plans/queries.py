@@ -16,6 +16,7 @@ from ticketlens.functions.cleaning import clean_purchases
 from ticketlens.operators import affinity, customers, demand, ingest, recommend, reports
 from ticketlens.sources import status
 from ticketlens.sources.delimited import parse_report_file
+from ticketlens import session
 from ticketlens.sources.tables import read_table
 
 # Parameter of the drill-down queries: the segment shown by default.
@@ -37,13 +38,20 @@ class PurchasePipeline:
     shuffle for both branches.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, segments: DataFrame | None = None, n_peaks: int = 5):
+    def __init__(self, spark: SparkSession, data_dir: str, segments: DataFrame | None = None, n_peaks: int = 5,
+                 materialize: bool = False):
         self.clean = _clean(spark, data_dir, PIPELINE_INPUTS)
         self.flagged = demand.flag_activity(demand.customer_activity(self.clean), segments=segments)
+        self.shares = recommend.carrier_route_share(self.clean)
+        if materialize:
+            # For callers that run several actions: the activity and share tables (far smaller
+            # than the purchases) are written to the shared folder once, so later actions
+            # start from them instead of re-reading and re-de-duplicating the feed.
+            self.flagged = session.materialize(self.flagged, "activity")
+            self.shares = session.materialize(self.shares, "shares")
         self.hourly = demand.hourly_demand(self.flagged)
         self.peaks = demand.rank_hours(self.hourly, n_peaks)
         self.demand = demand.peak_route_demand(self.flagged, self.peaks)
-        self.shares = recommend.carrier_route_share(self.clean)
 
     def top_recommendations(self, k: int = 3) -> DataFrame:
         return recommend.top_recommendations(self.demand, self.shares, k)

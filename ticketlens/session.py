@@ -65,3 +65,17 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a Parquet table stored as ``<data_dir>/<name>.parquet``."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as Parquet under a fresh folder of the shared folder and return it read back.
+
+    Used where several actions would otherwise each recompute an expensive
+    plan.  Unlike ``checkpoint()``, which computes an uncached plan twice (once
+    for the action, once for the checkpoint files), this computes it once, and
+    the files survive lost executors.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
