@@ -66,22 +66,36 @@ def top_route_pairs(pairs: DataFrame, k: int = 20) -> DataFrame:
     return pairs.orderBy(F.desc("customers"), F.asc("route"), F.asc("related_route")).limit(k)
 
 
-def approx_route_customers(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per route: exact purchases and HyperLogLog++ distinct customers (relative error about ``rsd``)."""
+# Theta sketches with 2^14 nominal entries: exact below 16,384 distinct values per group and
+# about 0.8% relative standard error above, so 5% is more than six standard errors.
+THETA_LG_ENTRIES = 14
+
+
+def approx_distinct(col: str, lg_entries: int = THETA_LG_ENTRIES):
+    """Approximate distinct count of ``col`` from a mergeable theta sketch (exact for small groups)."""
+    return F.theta_sketch_estimate(F.theta_sketch_agg(col, lg_entries)).cast("long")
+
+
+def approx_route_customers(clean: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
+    """Per route: exact purchases and sketch-estimated distinct customers.
+
+    The sketches are built map-side and merged, so no task holds a route's
+    customer set; a sketch never exceeds 2^lg_entries entries.
+    """
     return clean.groupBy("route").agg(
         F.count(F.lit(1)).alias("purchases"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
+        approx_distinct("customer_id", lg_entries).alias("approx_customers"),
     )
 
 
-def approx_distinct_customers_by_hour(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per hour of day: exact purchases and HyperLogLog++ distinct buyers."""
+def approx_distinct_customers_by_hour(clean: DataFrame, lg_entries: int = THETA_LG_ENTRIES) -> DataFrame:
+    """Per hour of day: exact purchases and sketch-estimated distinct buyers."""
     return (
         clean.withColumn("hour", hour_of_day("purchased_at"))
         .groupBy("hour")
         .agg(
             F.count(F.lit(1)).alias("purchases"),
-            F.approx_count_distinct("customer_id", rsd).alias("approx_customers"),
+            approx_distinct("customer_id", lg_entries).alias("approx_customers"),
         )
     )
 
