@@ -4,7 +4,6 @@ import os
 import random
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from ticketlens.operators.customers import customer_features

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlens.functions.cleaning import CLEAN_PURCHASES_SQL, hour_of_day, stand_in_segment
+from ticketlens.functions.cleaning import hour_of_day, stand_in_segment
 from ticketlens.operators.customers import HEAVY_FLAGS_SQL, SEGMENT_LABELS_CTE_SQL, purchase_count_threshold
 from ticketlens.operators.joins import hot_key_split_join
 

@@ -20,7 +20,7 @@ from ticketlens import schemas
 from ticketlens.functions.cleaning import clean_purchases
 from ticketlens.operators import affinity, customers, ingest, recommend, reports
 from ticketlens.operators.segmentation import SegmentModel, fit_segments
-from ticketlens.plans.queries import PIPELINE_INPUTS, PurchasePipeline
+from ticketlens.plans.queries import PurchasePipeline
 from ticketlens.sources.delimited import as_schema, read_delimited, run_time, write_delimited
 from ticketlens.session import materialize
 from ticketlens.sources.status import check_tables
@@ -205,5 +205,4 @@ __all__ = [
     "dashboard_refresh_job",
     "kpi_sections",
     "export_recommendation_detail",
-    "PIPELINE_INPUTS",
 ]
