@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ticketlens.functions.cleaning import (
     CLEAN_PURCHASES_SQL,
     ROUTE_SEPARATOR,
+    is_valid,
     rejection_reason,
     strip_ws,
 )
@@ -29,32 +30,25 @@ CLEAN_COLUMNS = (
 )
 
 
-def validated(raw: DataFrame) -> DataFrame:
-    """One row per purchase_id with ``purchase_date`` and ``reason`` (first failing check, NULL if valid).
-
-    Repeated deliveries are exact copies, so de-duplicating whole rows is
-    de-duplicating the key (and runs as a hash aggregate).  The rows are range-partitioned on those two columns: that one shuffle
-    both brings copies together and gives each task a contiguous run of dates,
-    so a date-partitioned write produces a few files per date rather than one
-    per task and date, and a busy date is still split across tasks.
-    """
-    dated = raw.withColumn("purchase_date", F.to_date("purchased_at"))
-    return (
-        dated.repartitionByRange("purchase_date", "purchase_id")
-        .distinct()
-        .withColumn("reason", rejection_reason())
-    )
-
-
-def clean_rows(checked: DataFrame) -> DataFrame:
-    """The valid rows of ``validated`` shaped as the clean purchase table.
+def clean_table(raw: DataFrame) -> DataFrame:
+    """The clean purchase table: valid rows, one per purchase_id, shaped for a date-partitioned write.
 
     Cities are trimmed, ``route`` is ``origin -> destination`` and
     ``purchase_date`` is the calendar date of the purchase; all other values
     (case, accents, long names, NULL has_return) are kept as delivered.
+
+    Repeated deliveries are exact copies, so de-duplicating whole rows is
+    de-duplicating the key, and it runs as a hash aggregate.  The rows are
+    range-partitioned on (purchase_date, purchase_id): that one shuffle brings
+    copies together and gives each task a contiguous run of dates, so the
+    date-partitioned write produces a few files per date rather than one per
+    task and date, and a busy date is still split across tasks.
     """
     return (
-        checked.where(F.col("reason").isNull())
+        raw.where(is_valid())
+        .withColumn("purchase_date", F.to_date("purchased_at"))
+        .repartitionByRange("purchase_date", "purchase_id")
+        .distinct()
         .withColumn("origin", strip_ws("origin"))
         .withColumn("destination", strip_ws("destination"))
         .withColumn("route", F.concat("origin", F.lit(ROUTE_SEPARATOR), "destination"))
@@ -62,9 +56,12 @@ def clean_rows(checked: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_rows(checked: DataFrame) -> DataFrame:
-    """The failing rows of ``validated``: purchase_id and reason."""
-    return checked.where(F.col("reason").isNotNull()).select("purchase_id", "reason")
+def quarantine_table(raw: DataFrame) -> DataFrame:
+    """purchase_id and reason (the first failing check) of each distinct failing purchase.
+
+    Only failing rows are shuffled; a copy carries the same reason as its original.
+    """
+    return raw.where(~is_valid()).select("purchase_id", rejection_reason().alias("reason")).distinct()
 
 
 def duplicate_purchase_audit(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,16 +31,13 @@ def ingest_job(raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Validate and de-duplicate the raw feed; write the clean table and the quarantine beside it.
 
     The clean table is Parquet partitioned by ``purchase_date``; the quarantine
-    holds (purchase_id, reason).  The de-duplicated, checked rows are persisted
-    so both writes share one shuffle.
+    holds (purchase_id, reason).  The two writes are independent jobs: the
+    second shuffles only the failing rows, so nothing the size of the feed is
+    cached on executor disks between them.
     """
-    checked = ingest.validated(raw).persist(StorageLevel.DISK_ONLY)
-    try:
-        clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
-        ingest.clean_rows(checked).write.mode("overwrite").partitionBy("purchase_date").parquet(clean_path)
-        ingest.quarantine_rows(checked).write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        checked.unpersist()
+    clean_path, quarantine_path = f"{out_dir}/clean", f"{out_dir}/quarantine"
+    ingest.clean_table(raw).write.mode("overwrite").partitionBy("purchase_date").parquet(clean_path)
+    ingest.quarantine_table(raw).write.mode("overwrite").parquet(quarantine_path)
     return {"clean": clean_path, "quarantine": quarantine_path}
 
 
