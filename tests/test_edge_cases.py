@@ -153,3 +153,18 @@ def test_delimited_round_trip_keeps_separators_quotes_blanks_and_nulls(spark):
     write_delimited(detail, out)
     back = read_delimited(spark, out, schemas.RECOMMENDATION_DETAIL)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, detail.collect()), key=str)
+
+
+def test_coerce_numeric_replaces_columns(spark):
+    df = spark.createDataFrame([("1.5", "x"), ("1,5", "2")], "a string, b string")
+    assert [tuple(r) for r in reports.coerce_numeric(df, ["a", "b"]).collect()] == [(1.5, None), (None, 2.0)]
+    with pytest.raises(ValueError):
+        reports.coerce_numeric(df, ["c"])
+
+
+def test_recommendation_template(spark):
+    recs = spark.createDataFrame([(0, 8, "A -> B", "X", 10, 0.1234, 0.5, 7.0)],
+                                 "segment int, hour int, route string, carrier string, peak_tickets long, "
+                                 "share double, heavy_ratio double, opportunity double")
+    r = recommend.recommendation_report(recs, "%s|%s|%02d|%s|%d|%d").first()
+    assert (r.share_pct, r.heavy_pct, r.message) == (12.3, 50.0, "X|A -> B|08|12.3|10|50")

@@ -33,8 +33,8 @@ def route_customer_counts(clean: DataFrame) -> DataFrame:
     )
 
 
-def route_pairs(clean: DataFrame) -> DataFrame:
-    """All pairs ``route < related_route`` (binary order) with at least one common customer.
+def route_pairs(clean: DataFrame, min_customers: int = 1) -> DataFrame:
+    """All pairs ``route < related_route`` (binary order) with at least ``min_customers`` common customers.
 
     ``customers`` counts customers who bought both; ``association_pct = 100 ×
     customers / customers of route``, rounded half up to one decimal.
@@ -47,6 +47,7 @@ def route_pairs(clean: DataFrame) -> DataFrame:
         .where(F.col("a.route") < F.col("b.route"))
         .groupBy(F.col("a.route").alias("route"), F.col("b.route").alias("related_route"))
         .agg(F.count(F.lit(1)).alias("customers"))
+        .where(F.col("customers") >= min_customers)
     )
     reach = bought.groupBy("route").agg(F.count(F.lit(1)).alias("route_customers"))
     return pairs.join(reach, "route").select(

@@ -124,10 +124,19 @@ def conversion_potential(hourly_recs: DataFrame, rate: float = 0.6) -> DataFrame
     )
 
 
-def recommendation_message() -> F.Column:
-    """One sentence naming carrier, route, hour, current share, peak tickets and heavy-user share."""
+# Message template: carrier, route, hour, share percentage, peak tickets, heavy-user percentage.
+MESSAGE_TEMPLATE = "Offer %s on %s at %02dh: current share %s%%, %d peak tickets in the segment, heavy users %d%%."
+
+
+def recommendation_message(template: str = MESSAGE_TEMPLATE) -> F.Column:
+    """One sentence naming carrier, route, hour, current share, peak tickets and heavy-user share.
+
+    ``template`` is a ``format_string`` pattern taking, in order: carrier (%s),
+    route (%s), hour (%d), share_pct (%s), peak_tickets (%d) and heavy_pct as a
+    whole number (%d).
+    """
     return F.format_string(
-        "Offer %s on %s at %02dh: current share %s%%, %d peak tickets in the segment, heavy users %d%%.",
+        template,
         F.col("carrier"),
         F.col("route"),
         F.col("hour"),
@@ -137,7 +146,7 @@ def recommendation_message() -> F.Column:
     )
 
 
-def recommendation_report(recs: DataFrame) -> DataFrame:
+def recommendation_report(recs: DataFrame, template: str = MESSAGE_TEMPLATE) -> DataFrame:
     """Round the recommendations for display and add a describing sentence.
 
     ``share_pct`` and ``heavy_pct`` are percentages to one decimal,
@@ -153,7 +162,7 @@ def recommendation_report(recs: DataFrame) -> DataFrame:
         round_half_up(F.col("heavy_ratio") * 100, 1).alias("heavy_pct"),
         round_half_up("opportunity", 2).alias("opportunity"),
     )
-    return rounded.withColumn("message", recommendation_message())
+    return rounded.withColumn("message", recommendation_message(template))
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -65,6 +65,12 @@ def coerce_opportunity(detail: DataFrame, column: str = "opportunity") -> DataFr
     return detail.withColumn(f"{column}_value", parse_plain_number(column))
 
 
+def coerce_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace text columns by the numbers they hold; text that is not a plain number becomes NULL."""
+    require_columns(df, columns, "coerce_numeric")
+    return df.withColumns({c: parse_plain_number(c) for c in columns})
+
+
 def purchases_by_hour(peaks: DataFrame) -> DataFrame:
     """Segment, hour and purchases of every stored hourly row, behind the demand distribution chart."""
     return peaks.select("segment", "hour", "purchases")
