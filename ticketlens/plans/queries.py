@@ -38,9 +38,11 @@ class PurchasePipeline:
     shuffle for both branches.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str, segments: DataFrame | None = None, n_peaks: int = 5,
-                 materialize: bool = False):
-        self.clean = _clean(spark, data_dir, PIPELINE_INPUTS)
+    def __init__(self, spark: SparkSession, data_dir: str | None, segments: DataFrame | None = None,
+                 n_peaks: int = 5, materialize: bool = False, clean: DataFrame | None = None):
+        # A clean table written by the ingest job can be passed in directly; it is already valid
+        # and de-duplicated, so the feed-sized shuffle is skipped (and date filters prune files).
+        self.clean = clean if clean is not None else _clean(spark, data_dir, PIPELINE_INPUTS)
         self.flagged = demand.flag_activity(demand.customer_activity(self.clean), segments=segments)
         self.shares = recommend.carrier_route_share(self.clean)
         if materialize:
