@@ -4,14 +4,13 @@ Every job reads the feed with the declared schema, drops repeated deliveries
 with watermark-bounded state (a copy arrives at most 30 days after the first
 one, so state older than that is released), and keeps its own checkpoint, so a
 stop and restart at any point neither loses nor repeats rows: file sinks are
-exactly-once, and the aggregate tables are rewritten whole from the state on
-every micro-batch, so replaying a batch rewrites the same table.
+exactly-once, and the running aggregates log only the keys each micro-batch
+changed, under that batch's id, so replaying a batch rewrites the same entry.
+A ``*_table`` reader turns the log into the current table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -105,15 +104,21 @@ def ingest_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str, available_
     return paths
 
 
-def _maintained(state: DataFrame, out_path: str, checkpoint_dir: str,
-                finish: Callable[[DataFrame], DataFrame], available_now: bool) -> str:
-    """Keep ``state`` (a streaming aggregate) in complete mode and rewrite ``finish(state)`` each batch."""
+def _maintained(state: DataFrame, out_path: str, checkpoint_dir: str, available_now: bool) -> str:
+    """Run a streaming aggregate in update mode, logging each micro-batch's changed keys.
+
+    Every micro-batch writes only the keys whose totals changed, as
+    ``<out_path>/batch=<id>``; overwriting that folder makes a replayed batch
+    rewrite the same rows.  ``current_state`` reads the latest row per key.
+    The work per batch is proportional to the keys it touched, not to the
+    whole state.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(out_path)
+        batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
 
     writer = (
-        state.writeStream.outputMode("complete")
+        state.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(publish)
     )
@@ -125,42 +130,55 @@ def _maintained(state: DataFrame, out_path: str, checkpoint_dir: str,
     return out_path
 
 
+def current_state(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
+    """The latest logged totals per key of a maintained aggregate (a grouped ``max_by`` on batch id)."""
+    log = spark.read.parquet(out_path)
+    values = [c for c in log.columns if c not in keys and c != "batch"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_s"))
+    return latest.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in values])
+
+
+ROUTE_HOUR_KEYS = ["route", "hour"]
+ROUTE_CARRIER_KEYS = ["route", "carrier"]
+CUSTOMER_KEYS = ["customer_id"]
+CUSTOMER_HOUR_KEYS = ["customer_id", "hour"]
+
+
 def hourly_route_demand_stream(feed: DataFrame, out_path: str, checkpoint_dir: str, available_now: bool = True) -> str:
     """Per (route, hour of day): purchases, tickets and gmv, kept current as purchases arrive."""
     state = (
         clean_stream(feed)
         .withColumn("hour", hour_of_day("purchased_at"))
-        .groupBy("route", "hour")
+        .groupBy(*ROUTE_HOUR_KEYS)
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("tickets").alias("tickets"), F.sum("gmv").alias("gmv"))
     )
+    return _maintained(state, out_path, checkpoint_dir, available_now)
 
-    def finish(batch: DataFrame) -> DataFrame:
-        return batch.select("route", "hour", "purchases", F.col("tickets").cast("long"), F.col("gmv").cast("double"))
 
-    return _maintained(state, out_path, checkpoint_dir, finish, available_now)
+def hourly_route_demand_table(spark: SparkSession, out_path: str) -> DataFrame:
+    return current_state(spark, out_path, ROUTE_HOUR_KEYS).select(
+        "route", "hour", "purchases", F.col("tickets").cast("long"), F.col("gmv").cast("double")
+    )
 
 
 def carrier_route_share_stream(feed: DataFrame, out_path: str, checkpoint_dir: str, available_now: bool = True) -> str:
-    """Per (route, carrier): tickets, gmv, share of route tickets and fare, kept current."""
-    from ticketlens.operators.recommend import carrier_route_share
-
-    state = clean_stream(feed).groupBy("route", "carrier").agg(
+    """Per (route, carrier): ticket and gmv totals, kept current; shares are derived on reading."""
+    state = clean_stream(feed).groupBy(*ROUTE_CARRIER_KEYS).agg(
         F.sum("tickets").alias("tickets"), F.sum("gmv").alias("gmv")
     )
+    return _maintained(state, out_path, checkpoint_dir, available_now)
 
-    def finish(batch: DataFrame) -> DataFrame:
-        # Re-summing the per-(route, carrier) totals is exact and reuses the batch share rule.
-        return carrier_route_share(batch)
 
-    return _maintained(state, out_path, checkpoint_dir, finish, available_now)
+def carrier_route_share_table(spark: SparkSession, out_path: str) -> DataFrame:
+    """Current shares and fares: the batch share rule applied to the current per-carrier totals."""
+    from ticketlens.operators.recommend import carrier_route_share
 
+    return carrier_route_share(current_state(spark, out_path, ROUTE_CARRIER_KEYS))
 
-def customer_features_stream(feed: DataFrame, out_path: str, checkpoint_dir: str, available_now: bool = True) -> str:
-    """Per customer: purchases and per-purchase means of spend, tickets, return legs and hour, kept current.
 
-    The state holds sums and counts, so the means are exact at any point.
-    """
-    state = clean_stream(feed).groupBy("customer_id").agg(
+def customer_features_stream(feed: DataFrame, out_path: str, checkpoint_dir: str, available_now: bool = True) -> str:
+    """Per customer: sums and counts behind the behaviour features, kept current as purchases arrive."""
+    state = clean_stream(feed).groupBy(*CUSTOMER_KEYS).agg(
         F.count(F.lit(1)).alias("purchases"),
         F.sum("gmv").alias("gmv_sum"),
         F.sum("tickets").alias("tickets_sum"),
@@ -168,43 +186,46 @@ def customer_features_stream(feed: DataFrame, out_path: str, checkpoint_dir: str
         F.count("has_return").alias("known_returns"),
         F.sum(hour_of_day("purchased_at")).alias("hour_sum"),
     )
-
-    def finish(batch: DataFrame) -> DataFrame:
-        n = F.col("purchases").cast("double")
-        return batch.select(
-            "customer_id",
-            "purchases",
-            (F.col("gmv_sum").cast("double") / n).alias("avg_gmv"),
-            (F.col("tickets_sum").cast("double") / n).alias("avg_tickets"),
-            F.try_divide(F.col("returns").cast("double"), F.col("known_returns").cast("double")).alias("return_rate"),
-            (F.col("hour_sum").cast("double") / n).alias("avg_hour"),
-        )
-
-    return _maintained(state, out_path, checkpoint_dir, finish, available_now)
+    return _maintained(state, out_path, checkpoint_dir, available_now)
+
+
+def customer_features_table(spark: SparkSession, out_path: str) -> DataFrame:
+    """Current features; the state holds sums and counts, so the means are exact."""
+    n = F.col("purchases").cast("double")
+    return current_state(spark, out_path, CUSTOMER_KEYS).select(
+        "customer_id",
+        "purchases",
+        (F.col("gmv_sum").cast("double") / n).alias("avg_gmv"),
+        (F.col("tickets_sum").cast("double") / n).alias("avg_tickets"),
+        F.try_divide(F.col("returns").cast("double"), F.col("known_returns").cast("double")).alias("return_rate"),
+        (F.col("hour_sum").cast("double") / n).alias("avg_hour"),
+    )
 
 
 def segment_hourly_demand_stream(feed: DataFrame, out_path: str, checkpoint_dir: str,
-                                 quantile: float = 0.8, available_now: bool = True) -> str:
-    """The segment-by-hour demand table, re-derived each batch as the heavy threshold moves.
-
-    The state is per (customer, hour): purchases, tickets and gmv.  Each batch
-    recomputes customer counts, the exact threshold and the hourly table from it.
-    """
+                                 available_now: bool = True) -> str:
+    """Per (customer, hour): purchases, tickets and gmv, kept current as purchases arrive."""
     state = (
         clean_stream(feed)
         .withColumn("hour", hour_of_day("purchased_at"))
-        .groupBy("customer_id", "hour")
+        .groupBy(*CUSTOMER_HOUR_KEYS)
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("tickets").alias("tickets"), F.sum("gmv").alias("gmv"))
     )
+    return _maintained(state, out_path, checkpoint_dir, available_now)
 
-    def finish(batch: DataFrame) -> DataFrame:
-        from ticketlens.operators.demand import flag_activity, hourly_demand
 
-        return hourly_demand(flag_activity(batch, quantile)).select(
-            "segment", "hour", "purchases", "tickets", "gmv", "heavy_purchases", "heavy_ratio", "score"
-        )
+def segment_hourly_demand_table(spark: SparkSession, out_path: str, quantile: float = 0.8) -> DataFrame:
+    """The segment-by-hour demand table from the current per-(customer, hour) totals.
 
-    return _maintained(state, out_path, checkpoint_dir, finish, available_now)
+    The heavy-user threshold moves as data arrives, so it is recomputed from the
+    current totals on every read.
+    """
+    from ticketlens.operators.demand import flag_activity, hourly_demand
+
+    activity = current_state(spark, out_path, CUSTOMER_HOUR_KEYS)
+    return hourly_demand(flag_activity(activity, quantile)).select(
+        "segment", "hour", "purchases", "tickets", "gmv", "heavy_purchases", "heavy_ratio", "score"
+    )
 
 
 def daily_sales_stream(feed: DataFrame, out_path: str, checkpoint_dir: str, lateness: str = "2 days",
@@ -250,4 +271,9 @@ __all__ = [
     "customer_features_stream",
     "segment_hourly_demand_stream",
     "daily_sales_stream",
+    "current_state",
+    "hourly_route_demand_table",
+    "carrier_route_share_table",
+    "customer_features_table",
+    "segment_hourly_demand_table",
 ]
