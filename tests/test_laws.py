@@ -35,6 +35,39 @@ def test_approx_distinct_customers_by_hour_within_five_percent(spark, sf001):
         assert abs(r.approx_customers - exact[r.hour][1]) <= 0.05 * exact[r.hour][1]
 
 
+def test_approx_route_pairs_exact_when_every_route_is_kept_whole(spark, sf001, odd_dir):
+    from ticketlens.operators import affinity
+
+    for data in (sf001, odd_dir):
+        clean = q._clean(spark, data, ("customer_id", "origin", "destination"))
+        exact = sorted(tuple(r) for r in affinity.route_pairs(clean).collect())
+        approx = sorted(tuple(r) for r in affinity.approx_route_pairs(clean, sample_size=100_000).collect())
+        assert approx == exact
+
+
+def test_approx_route_pairs_sampled_routes(spark):
+    from ticketlens.operators import affinity
+
+    # Built rows: route A has customers 0..19999, B has 10000..29999, C has 0..999 and
+    # 50000..50999; every customer buys twice, so repeats must count once.
+    a = spark.range(0, 20_000).select(F.col("id").alias("customer_id"), F.lit("A").alias("route"))
+    b = spark.range(10_000, 30_000).select(F.col("id").alias("customer_id"), F.lit("B").alias("route"))
+    c = spark.range(0, 1_000).union(spark.range(50_000, 51_000)).select(
+        F.col("id").alias("customer_id"), F.lit("C").alias("route")
+    )
+    bought = a.union(b).union(c)
+    clean = bought.union(bought)
+    got = {(r.route, r.related_route): r for r in affinity.approx_route_pairs(clean, sample_size=2_000).collect()}
+    assert set(got) == {("A", "B"), ("A", "C")}
+    # A and B keep about a tenth of their customers: about 1,000 shared kept customers for A-B
+    # (3% standard error) and 100 for A-C (10%).
+    assert abs(got[("A", "B")].customers - 10_000) <= 0.10 * 10_000
+    assert abs(got[("A", "C")].customers - 1_000) <= 0.35 * 1_000
+    for r in got.values():
+        assert r.customers <= 2_000 if r.related_route == "C" else r.customers <= 20_000
+        assert r.association_pct == pytest.approx(100.0 * r.customers / 20_000, abs=0.3)
+
+
 def test_approx_heavy_threshold(spark, sf001):
     counts = [r.purchases for r in q.flag_heavy_users(spark, sf001).collect()]
     exact_t = q.flag_heavy_users(spark, sf001).first().threshold
@@ -115,7 +148,7 @@ def plan_text(df):
 
 @pytest.mark.parametrize(
     "name",
-    ["hourly_demand", "top_recommendations", "conversion_potential", "route_pairs", "enrich_purchases",
+    ["hourly_demand", "top_recommendations", "conversion_potential", "route_pairs", "approx_route_pairs", "enrich_purchases",
      "segment_profile", "customer_features", "carrier_route_share"],
 )
 def test_plans_stay_in_the_jvm_and_prune_columns(spark, sf001, name):
