@@ -6,12 +6,14 @@ one, so state older than that is released), and keeps its own checkpoint, so a
 stop and restart at any point neither loses nor repeats rows: file sinks are
 exactly-once, and the running aggregates log only the keys each micro-batch
 changed, under that batch's id, so replaying a batch rewrites the same entry.
-A ``*_table`` reader turns the log into the current table.
+A ``*_table`` reader turns the log into the current table;
+``snapshot_state`` bounds that read by writing the totals so far once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -130,14 +132,68 @@ def _maintained(state: DataFrame, out_path: str, checkpoint_dir: str, available_
     return out_path
 
 
-def current_state(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
-    """The latest logged totals per key of a maintained aggregate (a grouped ``max_by`` on batch id)."""
-    log = spark.read.parquet(out_path)
+SNAPSHOTS_SUFFIX = "_snapshots"
+
+
+def _folder_ids(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The ``<column>=<n>`` folder values holding files under ``path``, from the file listing; empty if none."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return []
+    prefix = f"{column}="
+    return sorted({int(part[len(prefix):]) for f in files for part in f.split("/") if part.startswith(prefix)})
+
+
+def _latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_s"))
     return latest.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in values])
 
 
+def _state_log(spark: SparkSession, out_path: str) -> DataFrame:
+    """The newest snapshot (as the batch it covers) and the batches logged after it."""
+    log = spark.read.parquet(out_path)
+    snapshots = f"{out_path}{SNAPSHOTS_SUFFIX}"
+    taken = _folder_ids(spark, snapshots, "upto")
+    if not taken:
+        return log
+    upto = taken[-1]
+    base = spark.read.parquet(f"{snapshots}/upto={upto}").withColumn("batch", F.lit(upto))
+    return base.unionByName(log.where(F.col("batch") > upto))
+
+
+def current_state(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
+    """The latest totals per key of a maintained aggregate (a grouped ``max_by`` on batch id).
+
+    Rows are totals, not increments, so the row of the newest batch that
+    touched a key is that key's current value.  Reading starts from the newest
+    snapshot, if any, so the work follows the batches logged since then.
+    """
+    return _latest_rows(_state_log(spark, out_path), keys)
+
+
+def snapshot_state(spark: SparkSession, out_path: str, keys: list[str]) -> int | None:
+    """Write the current totals up to the second newest logged batch as a snapshot; returns its batch id.
+
+    The newest batch is left out because a restarted stream may rerun it;
+    every older batch is committed and never rewritten, so the snapshot stays
+    valid.  Snapshots go to ``<out_path>_snapshots/upto=<id>``; nothing is
+    deleted.  Safe to run while the stream runs.
+    """
+    logged = _folder_ids(spark, out_path, "batch")
+    if len(logged) < 2:
+        return None
+    upto = logged[-2]
+    snapshots = f"{out_path}{SNAPSHOTS_SUFFIX}"
+    taken = _folder_ids(spark, snapshots, "upto")
+    if taken and taken[-1] >= upto:
+        return taken[-1]
+    log = _state_log(spark, out_path).where(F.col("batch") <= upto)
+    _latest_rows(log, keys).write.mode("overwrite").parquet(f"{snapshots}/upto={upto}")
+    return upto
+
+
 ROUTE_HOUR_KEYS = ["route", "hour"]
 ROUTE_CARRIER_KEYS = ["route", "carrier"]
 CUSTOMER_KEYS = ["customer_id"]
@@ -272,6 +328,7 @@ __all__ = [
     "segment_hourly_demand_stream",
     "daily_sales_stream",
     "current_state",
+    "snapshot_state",
     "hourly_route_demand_table",
     "carrier_route_share_table",
     "customer_features_table",
