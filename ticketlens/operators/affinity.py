@@ -154,7 +154,8 @@ def approx_route_pairs(
     positioned = clean.select("customer_id", "route", customer_position("customer_id").alias("position"))
     kept = materialize(
         hot_key_split_join(positioned, rates.select("route", "_purchases", "theta"), "route", "_purchases")
-        .where(F.col("position") < F.col("theta"))
+        # theta = 1 keeps every customer, even one whose position rounds up to 1.0
+        .where((F.col("theta") >= 1.0) | (F.col("position") < F.col("theta")))
         .select("customer_id", "route", "theta")
         .distinct(),
         "route-sample",
