@@ -45,6 +45,20 @@ def test_approx_route_pairs_exact_when_every_route_is_kept_whole(spark, sf001, o
         assert approx == exact
 
 
+def test_approx_route_pairs_default_sample_never_invents_pairs(spark, sf001):
+    from ticketlens.operators import affinity
+
+    clean = q._clean(spark, sf001, ("customer_id", "origin", "destination"))
+    exact = {(r.route, r.related_route): r.customers for r in affinity.route_pairs(clean).collect()}
+    reach = {r.route: r.n for r in clean.groupBy("route").agg(F.countDistinct("customer_id").alias("n")).collect()}
+    approx = {(r.route, r.related_route): r.customers for r in affinity.approx_route_pairs(clean).collect()}
+    assert set(approx) <= set(exact)
+    for (route, related), customers in approx.items():
+        assert 0 < customers <= min(reach[route], reach[related])
+        if exact[(route, related)] >= 200:
+            assert abs(customers - exact[(route, related)]) <= 0.10 * exact[(route, related)]
+
+
 def test_approx_route_pairs_sampled_routes(spark):
     from ticketlens.operators import affinity
 
