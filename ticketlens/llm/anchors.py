@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm.text import byte_values, mix, pieces, sliding, span_hashes, split_words, text_bytes, word_hashes
 
-PIECE = 1 << 20
 KEY = ["doc_id", "_uid"]  # a document: its id, and a hash that tells documents of one id apart
 
 
@@ -81,7 +80,7 @@ def find_occurrences(texts: DataFrame, scheme: Scheme) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, limit=PIECE):
+            for part in pieces(batch):
                 values, first = scheme.values(part.column("text"))
                 gram, anchor, _ = scheme.select(values, first)
                 at = np.flatnonzero(anchor)
@@ -89,23 +88,34 @@ def find_occurrences(texts: DataFrame, scheme: Scheme) -> DataFrame:
                 left = np.minimum(at - first[text], scheme.reach)
                 end = np.minimum(at + scheme.size, first[text + 1])
                 context = mix(span_hashes(values, at - left, end) + left.astype(np.uint64))
-                row = pa.array(text)
+                # A text that repeats itself sends one row for each context, with the places of the rest.
+                order = np.lexsort((at, context, text))
+                at, text, context = at[order], text[order], context[order]
+                new = np.append(True, (np.diff(text) != 0) | (np.diff(context) != 0))[: len(at)]
+                begin, again = np.flatnonzero(new), np.append(0, np.cumsum(~new))
+                place, row = (at - first[text]).astype(np.int32), pa.array(text[begin])
+                bounds = np.append(again[begin], again[-1]).astype(np.int32)
+                more = pa.ListArray.from_arrays(pa.array(bounds, mask=np.append(np.diff(bounds) == 0, False)), pa.array(place[~new]))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id").take(row), part.column("_uid").take(row), pa.array((at - first[text]).astype(np.int32)),
-                     pa.array(gram[at].view(np.int64)), pa.array(context.view(np.int64))],
-                    [*KEY, "_at", "_anchor", "_context"])
+                    [part.column("doc_id").take(row), part.column("_uid").take(row), pa.array(place[begin]), more,
+                     pa.array(gram[at[begin]].view(np.int64)), pa.array(context[begin].view(np.int64))],
+                    [*KEY, "_at", "_more", "_anchor", "_context"])
 
-    found = texts.mapInArrow(run, f"doc_id {_kind(texts)}, _uid long, _at int, _anchor long, _context long")
+    found = texts.mapInArrow(run, f"doc_id {_kind(texts)}, _uid long, _at int, _more array<int>, _anchor long, _context long")
     ordered = Window.partitionBy("_anchor").orderBy("_context", "doc_id", "_at")
-    everything = Window.partitionBy("_anchor").orderBy("_context", "doc_id", "_at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before, after = (f("_context").over(ordered).eqNullSafe(F.col("_context")) for f in (F.lag, F.lead))
     tied = F.lag("doc_id").over(ordered).eqNullSafe(F.col("doc_id")) & F.lag("_at").over(ordered).eqNullSafe(F.col("_at"))
     marked = found.select(
-        *KEY, "_at", "_anchor", (~before).alias("_first"), (before & ~tied).alias("_later"), (before | after).alias("_twice"),
-        F.count(F.lit(1)).over(everything).alias("_rows"),
+        *KEY, "_at", "_more", "_anchor", (~before).alias("_first"), (before & ~tied).alias("_later"),
+        (before | after | F.col("_more").isNotNull()).alias("_twice"), F.count(F.lit(1)).over(everything).alias("_rows"),
         (F.first("_context").over(everything) != F.last("_context").over(everything)).alias("_varied"))
-    return marked.where("_rows > 1").select(
-        *KEY, "_at", "_anchor", "_first", "_later", "_twice", F.when(F.col("_varied"), F.col("_rows")).otherwise(0).alias("_contexts"))
+    places = F.concat(F.array("_at"), F.coalesce("_more", F.array().cast("array<int>")))
+    every = marked.where("_rows > 1 OR _more IS NOT NULL").select("*", F.posexplode(places).alias("_number", "_place"))
+    lead = F.col("_number") == 0
+    return every.select(
+        *KEY, F.col("_place").alias("_at"), "_anchor", (F.col("_first") & lead).alias("_first"), (F.col("_later") | ~lead).alias("_later"),
+        "_twice", F.when(F.col("_varied"), F.col("_rows")).otherwise(0).alias("_contexts"))
 
 
 def with_lists(texts: DataFrame, rows: DataFrame, name: str, item: Column, how: str = "left") -> DataFrame:
@@ -131,7 +141,7 @@ def compare_windows(texts: DataFrame, occurrences: DataFrame, scheme: Scheme, co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, limit=PIECE):
+            for part in pieces(batch):
                 values, first = scheme.values(part.column("text"))
                 gram, _, least = scheme.select(values, first)
                 row, at = listed(part.column("_list"))

@@ -21,12 +21,11 @@ from pyspark.sql import functions as F
 from ticketlens.llm.text import pieces, text_bytes
 
 UNKNOWN = "und"
-SAMPLE_PER_LANGUAGE = 1500  # labelled texts per language that training may look at
-WINDOWS = (60, 240, 960)  # bytes of the training windows cut from each sampled text
+SAMPLE_PER_LANGUAGE = 1000  # labelled texts per language that training may look at
+WINDOWS = (60, 240, 720)  # bytes of the training windows cut from each sampled text
 BUCKETS = 1 << 16
 DIMENSIONS = 16
 REJECT_BELOW = 0.5  # of the lowest score of a rightly recognised text
-PIECE = 1 << 20
 
 _LETTER = np.zeros(256, dtype=np.uint8)  # 0: no letter; small letters and bytes of longer characters stay
 _LETTER[97:123] = np.arange(97, 123)
@@ -169,7 +168,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, limit=PIECE):
+            for part in pieces(batch):
                 lang, score, ok = shared.value.predict(part.column("text"))
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(lang, pa.string()), pa.array(score), pa.array(ok)],
                                                  ["doc_id", "lang_pred", "score", "accepted"])
@@ -185,7 +184,7 @@ def recognised(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in pieces(batch, at, limit=PIECE):
+            for part in pieces(batch, at):
                 yield part.filter(pa.array(shared.value.predict(part.column(at))[2]))
 
     return docs.mapInArrow(run, docs.schema)

@@ -10,6 +10,8 @@ aggregation over the word counts.  Rates are then rounded into whole copies.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from ticketlens.llm.work import Workspace
 WEIGHTS = (5, 2, 1)
 NEWTON_STEPS = 12
 SETTLE_PASSES = 3
+BROADCAST_SOURCES = 100_000  # up to so many sources, their figures are broadcast; beyond, they are shuffled
 
 
 def source_targets(sizes: DataFrame, weights=WEIGHTS, max_repeats: float = 3) -> DataFrame:
@@ -69,14 +72,14 @@ def solve_multipliers(work: Workspace, counts: DataFrame, targets: DataFrame, ma
     return state.select("_source", "_l")
 
 
-def _settle(rows: DataFrame, work: Workspace, name: str, max_repeats: int) -> DataFrame:
+def _settle(rows: DataFrame, work: Workspace, name: str, max_repeats: int, near: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Give or take single copies of short documents until a source is nearer to its target.
 
     Candidates are a hashed share of the source just large enough to hold the difference, so the
     running sum orders few rows, however large the source.
     """
     gap = rows.groupBy("_source").agg((F.first("target") - F.sum(F.col("size") * F.col("copies"))).alias("_gap"))
-    marked = rows.join(gap, "_source")
+    marked = rows.join(near(gap), "_source")
     draw = F.pmod(F.xxhash64(F.lit(name), "doc_id", "size"), F.lit(1 << 30)) / (1 << 30)
     possible = F.when(F.col("_gap") > 0, F.col("copies") < max_repeats).otherwise(F.col("copies") > 0)
     chosen = (F.col("size") > 0) & (F.col("size") * 4 <= F.abs("_gap")) & possible & (draw * F.col("source_size") <= 16 * F.abs("_gap"))
@@ -95,18 +98,19 @@ def _mix(work: Workspace, docs: DataFrame, weights, max_repeats: int) -> DataFra
     )
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("_mean"))
     targets = work.save(source_targets(per_source, weights, max_repeats), "targets")
-    numbered = sized.join(targets, sized.source.eqNullSafe(targets.source)).select(
+    near = F.broadcast if targets.count() <= BROADCAST_SOURCES else lambda table: table
+    numbered = sized.join(near(targets), sized.source.eqNullSafe(targets.source)).select(
         "_row", "doc_id", "size", "_source", "source_size", "target", "_mean")
     counts = work.save(numbered.where("size > 0").groupBy("_source", "size").agg(F.count(F.lit(1)).alias("_docs")), "counts")
     multipliers = solve_multipliers(work, counts, targets, max_repeats)
     rate = F.coalesce(_rate(F.col("size"), F.col("_mean"), F.col("_l"), max_repeats), F.lit(1.0))
     chance = F.pmod(F.xxhash64("doc_id", "size"), F.lit(1 << 30)) / (1 << 30)
-    rows = numbered.join(multipliers, "_source", "left").select(
+    rows = numbered.join(near(multipliers), "_source", "left").select(
         "_row", "doc_id", "size", "_source", "source_size", "target",
         F.when(F.col("size") == 0, 1.0).otherwise(rate).alias("rate"))
     rows = work.save(rows.withColumn("copies", F.least(F.lit(max_repeats), F.floor(F.col("rate") + chance)).cast("int")), "rounded")
     for i in range(SETTLE_PASSES):
-        rows = _settle(rows, work, f"settled-{i}", max_repeats)
+        rows = _settle(rows, work, f"settled-{i}", max_repeats, near)
     return rows
 
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 # A word is a run of anything but blanks, tabs and line breaks of ASCII.
 WORD = r"[^\x20\x09-\x0D]+"
 
-PIECE_BYTES = 4 << 20  # texts handled at once; a longer text is a piece of its own
+PIECE_BYTES = 1 << 20  # texts handled at once; a longer text is a piece of its own
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlens.llm.work import Workspace
@@ -114,8 +114,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
 
     Both tables have vec_id and embedding.  ``score`` is the inner product of the original vectors;
     ties go to the smaller vec_id, and a query never finds its own vec_id.  Vectors that are null,
-    zero, of another length than most, or hold null or non-finite components take no part.  Repeated
-    rows count once.  Without any usable vector the result is empty.
+    zero, of another length than most, or hold null or non-finite components take no part.  Of several
+    rows with one vec_id the least vector counts.  Without any usable vector the result is empty.
     """
     spark = vectors.sparkSession
     work = Workspace(spark, "vectors")
@@ -128,8 +128,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     if sizes is None:
         return spark.createDataFrame([], schema)
     n, longest = sizes["n"], float(np.sqrt(sizes["m"])) * (1 + 1e-6)
-    usable = usable.where(F.col("_size") == sizes["_size"]).drop("_size")
-    asked = queries.where(whole & F.col("vec_id").isNotNull() & (F.size("embedding") == sizes["_size"])).select("vec_id", "embedding")
+    one = lambda rows: rows.where(F.size("embedding") == sizes["_size"]).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    usable, asked = work.save(one(usable), "usable"), one(queries.where(whole & F.col("vec_id").isNotNull()))
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) / (1 << 30)
     sample = usable.where(draw < min(1.0, SAMPLE / n)).select("embedding").toPandas()["embedding"]
     sample = np.stack(sample.to_list() or [np.ones(sizes["_size"])])
@@ -158,17 +158,21 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     right = postings.join(sized, "list").select("list", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"), "vec_id", "embedding")
 
     def best(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(q) and len(v):
-            v = v.drop_duplicates("vec_id")
-            ids, matrix = v["vec_id"].to_numpy(), np.stack(v["embedding"].to_list())
-            for at in range(0, len(q), QUERY_ROWS):
-                some = q.iloc[at: at + QUERY_ROWS]
-                found.append(_top(some["vec_id"].to_numpy(), np.stack(some["embedding"].to_list()), ids, matrix, k))
-        columns = [np.concatenate([f[i] for f in found]) if found else [] for i in range(3)]
-        return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), columns)))
-
-    found = left.groupBy("list", "block").cogroup(right.groupBy("list", "block")).applyInPandas(best, "query_id long, vec_id long, score double")
-    once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return once.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+        """One row per query: the best of this block."""
+        ids, found = v["vec_id"].to_numpy(), []
+        matrix = np.stack(v["embedding"].to_list()) if len(q) and len(v) else None
+        for at in range(0, len(q) if matrix is not None else 0, QUERY_ROWS):
+            some = q.iloc[at: at + QUERY_ROWS]
+            of, near, score = _top(some["vec_id"].to_numpy(), np.stack(some["embedding"].to_list()), ids, matrix, k)
+            edge = np.flatnonzero(np.append(True, np.diff(of) != 0))[: len(of)]
+            found += [(of[a], near[a:b], score[a:b]) for a, b in zip(edge, np.append(edge[1:], len(of)))]
+        return pd.DataFrame(found, columns=["query_id", "ids", "scores"])
+
+    found = left.groupBy("list", "block").cogroup(right.groupBy("list", "block")).applyInPandas(
+        best, "query_id long, ids array<long>, scores array<double>")
+    # A query has k rows from each list it read: few enough to merge in one value.
+    pairs = F.transform(F.arrays_zip("scores", "ids"), lambda x: F.struct((-x["scores"]).alias("away"), x["ids"].alias("vec_id")))
+    merged = found.groupBy("query_id").agg(F.flatten(F.collect_list(pairs)).alias("all"))
+    nearest = F.slice(F.array_sort(F.array_distinct("all")), 1, k)
+    return merged.select("query_id", F.posexplode(nearest).alias("at", "found")).select(
+        "query_id", (F.col("at") + 1).cast("int").alias("rank"), "found.vec_id", (-F.col("found.away")).alias("score"))
