@@ -36,11 +36,6 @@ def strip_ws(col: Column | str) -> Column:
     return F.btrim(c, F.lit(WHITE_SPACE))
 
 
-def route_key(origin: Column | str = "origin", destination: Column | str = "destination") -> Column:
-    """The directed route key ``origin -> destination`` from trimmed city names."""
-    return F.concat(strip_ws(origin), F.lit(ROUTE_SEPARATOR), strip_ws(destination))
-
-
 def rejection_reason() -> Column:
     """The first failing validation check of a raw row, or NULL when the row is valid."""
     empty_route = (F.coalesce(strip_ws("origin"), F.lit("")) == "") | (

@@ -101,95 +101,6 @@ def approx_distinct_customers_by_hour(clean: DataFrame, lg_entries: int = THETA_
     )
 
 
-# Approximate route pairs keep about this many customers per route: routes with at most this many
-# customers are counted exactly, larger ones by a coordinated sample of this expected size.
-PAIR_SAMPLE_SIZE = 1024
-
-
-def customer_position(col: str):
-    """A customer's place in [0, 1): a 64-bit hash with the sign bit cleared, the same on every route."""
-    return F.xxhash64(col).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).cast("double") / F.lit(2.0**63)
-
-
-def approx_route_pairs(
-    clean: DataFrame, sample_size: int = PAIR_SAMPLE_SIZE, lg_entries: int = THETA_LG_ENTRIES
-) -> DataFrame:
-    """Route pairs with sketch-estimated common-customer counts, for very large customer bases.
-
-    Each route keeps the customers whose hashed position falls below its rate
-    ``theta = min(1, sample_size / customers of the route)``, customers of the
-    route being a theta-sketch estimate.  The positions are the same on every
-    route, so a customer kept by two routes is kept by both exactly when the
-    position is below the smaller rate: counting shared kept customers and
-    dividing by that rate estimates the pair's common customers without bias
-    (the theta-sketch intersection rule).  Routes with at most ``sample_size``
-    customers keep everyone and are counted exactly; elsewhere the relative
-    error of a pair with ``c`` common customers is about ``1/sqrt(c * theta)``,
-    and pairs with no kept shared customer are not listed.
-
-    Work and memory follow the sample, not the customer base: the per-route
-    counts are sketches merged map-side, the rate lookup is the skew-safe
-    lookup join (hot routes broadcast, a bounded set), and only the kept
-    (customer, route) rows are de-duplicated and self-joined.  The rates and
-    the sample are each written once to the shared folder, so the purchases
-    are read twice in all.  Columns match ``route_pairs``; counts are clamped
-    to the smaller route's customers.
-    """
-    from ticketlens.operators.joins import hot_key_split_join
-    from ticketlens.session import materialize
-
-    reach = clean.groupBy("route").agg(
-        F.count(F.lit(1)).alias("_purchases"),
-        approx_distinct("customer_id", lg_entries).alias("route_customers"),
-    )
-    rates = materialize(
-        reach.select(
-            "route",
-            "_purchases",
-            "route_customers",
-            F.least(F.lit(1.0), F.lit(float(sample_size)) / F.col("route_customers")).alias("theta"),
-        ),
-        "route-rates",
-    )
-    positioned = clean.select("customer_id", "route", customer_position("customer_id").alias("position"))
-    kept = materialize(
-        hot_key_split_join(positioned, rates.select("route", "_purchases", "theta"), "route", "_purchases")
-        # theta = 1 keeps every customer, even one whose position rounds up to 1.0
-        .where((F.col("theta") >= 1.0) | (F.col("position") < F.col("theta")))
-        .select("customer_id", "route", "theta")
-        .distinct(),
-        "route-sample",
-    )
-    a = kept.alias("a")
-    b = kept.alias("b")
-    pairs = (
-        a.join(b, F.col("a.customer_id") == F.col("b.customer_id"))
-        .where(F.col("a.route") < F.col("b.route"))
-        .groupBy(F.col("a.route").alias("route"), F.col("b.route").alias("related_route"))
-        .agg(F.count(F.lit(1)).alias("shared"), F.min(F.least("a.theta", "b.theta")).alias("theta"))
-    )
-    sizes = rates.select("route", "route_customers")
-    related_sizes = sizes.select(F.col("route").alias("related_route"), F.col("route_customers").alias("related_customers"))
-    estimated = (
-        pairs.join(sizes, "route")
-        .join(related_sizes, "related_route")
-        .withColumn(
-            "customers",
-            F.least(
-                F.round(F.col("shared") / F.col("theta")).cast("long"),
-                F.col("route_customers"),
-                F.col("related_customers"),
-            ),
-        )
-    )
-    return estimated.select(
-        "route",
-        "related_route",
-        "customers",
-        round_half_up(F.lit(100.0) * F.col("customers") / F.col("route_customers"), 1).alias("association_pct"),
-    )
-
-
 # ---------------------------------------------------------------- reference SQL
 
 ROUTE_CUSTOMER_COUNTS_SQL = (

@@ -19,7 +19,6 @@ from ticketlens.operators.customers import HEAVY_FLAGS_SQL, SEGMENT_LABELS_CTE_S
 from ticketlens.operators.joins import hot_key_split_join
 
 # Raw columns the demand pipeline reads.
-DEMAND_INPUTS = ("customer_id", "purchased_at", "origin", "destination", "carrier", "tickets", "gmv")
 
 
 def customer_activity(clean: DataFrame) -> DataFrame:

@@ -26,18 +26,6 @@ from ticketlens.functions.formatting import (
 )
 from ticketlens.functions.numbers import PLAIN_NUMBER_SQL, parse_plain_number
 
-PEAK_COLUMNS = (
-    "segment",
-    "hour",
-    "purchases",
-    "tickets",
-    "gmv",
-    "heavy_purchases",
-    "heavy_ratio",
-    "score",
-    "hour_rank",
-    "processed_at",
-)
 
 
 def require_columns(df: DataFrame, columns: Sequence[str], what: str) -> None:

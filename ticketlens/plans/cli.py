@@ -12,7 +12,7 @@ import json
 
 from ticketlens.plans import jobs
 from ticketlens.session import build_session
-from ticketlens.sources.tables import read_table
+from ticketlens.sources.tables import read_if_present, read_table
 
 
 def _ingest(spark, data, out):
@@ -40,14 +40,8 @@ def _route_pairs(spark, data, out):
 
 
 def _dashboard(spark, data, out):
-    def attempt(name):
-        try:
-            return read_table(spark, data, name)
-        except Exception:
-            return None
-
     status, written = jobs.dashboard_refresh_job(
-        attempt("segment_profiles"), attempt("hour_peaks"), attempt("conversion_potential"), out
+        read_if_present(spark, data, "segment_profiles"), read_if_present(spark, data, "hour_peaks"), read_if_present(spark, data, "conversion_potential"), out
     )
     return {"status": status, **written}
 

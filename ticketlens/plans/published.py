@@ -19,7 +19,7 @@ from ticketlens.plans import jobs
 from ticketlens.plans.queries import PIPELINE_INPUTS, PurchasePipeline
 from ticketlens.session import materialize, new_run_dir
 from ticketlens.sources.delimited import read_delimited
-from ticketlens.sources.tables import read_table
+from ticketlens.sources.tables import read_if_present, read_table
 
 # Customers first seen on or after this time are scored into segments fitted on earlier ones.
 NEW_CUSTOMER_CUTOFF = dt.datetime(2025, 7, 1)
@@ -77,14 +77,8 @@ def route_affinity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    def attempt(name: str):
-        try:
-            return read_table(spark, data_dir, name)
-        except Exception:
-            return None
-
     _, written = jobs.dashboard_refresh_job(
-        attempt("segment_profiles"), attempt("hour_peaks"), attempt("conversion_potential"),
+        read_if_present(spark, data_dir, "segment_profiles"), read_if_present(spark, data_dir, "hour_peaks"), read_if_present(spark, data_dir, "conversion_potential"),
         new_run_dir(spark, "dashboard"),
     )
     return spark.read.parquet(written["kpi_report"])

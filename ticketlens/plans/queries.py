@@ -255,10 +255,6 @@ def top_route_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.top_route_pairs(route_pairs(spark, data_dir), 20)
 
 
-def approx_route_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return affinity.approx_route_pairs(_clean(spark, data_dir, ("customer_id", "origin", "destination")))
-
-
 def approx_route_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.approx_route_customers(_clean(spark, data_dir, ("customer_id", "origin", "destination")))
 

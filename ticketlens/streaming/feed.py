@@ -1,28 +1,26 @@
 """Streaming ingest and running aggregates over a folder of arriving purchase files.
 
-Every job reads the feed with the declared schema, drops repeated deliveries
-with watermark-bounded state (a copy arrives at most 30 days after the first
-one, so state older than that is released), and keeps its own checkpoint, so a
-stop and restart at any point neither loses nor repeats rows: file sinks are
-exactly-once, and the running aggregates log only the keys each micro-batch
-changed, under that batch's id, so replaying a batch rewrites the same entry.
-A ``*_table`` reader turns the log into the current table;
-``snapshot_state`` bounds that read by writing the totals so far once.
+A purchase may be delivered again at any later time.  Every micro-batch therefore drops the
+purchases that earlier batches stored; copies are identical, so only the batch's own purchase dates
+are read for that.  No streaming state is kept, and a backfill of any age arrives in full.  Each
+batch writes under its own id and ignores what it wrote itself, so a replay after a stop writes the
+same rows again.  Running aggregates log each batch's increments; a ``*_table`` reader sums them,
+and ``snapshot_state`` bounds that read by writing the totals so far once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlens import schemas
 from ticketlens.functions.cleaning import ROUTE_SEPARATOR, hour_of_day, is_valid, rejection_reason, strip_ws
 from ticketlens.operators import ingest
-
-# Repeated deliveries arrive at most 30 days apart; keep de-duplication state a day longer.
-DEDUP_HORIZON = "31 days"
+from ticketlens.session import table_path
 
 
 def event_time(col: str) -> F.Column:
@@ -43,26 +41,56 @@ def read_feed(spark: SparkSession, feed_dir: str, max_files_per_trigger: int | N
     return reader.parquet(feed_dir)
 
 
-def deduplicated(feed: DataFrame, horizon: str = DEDUP_HORIZON) -> DataFrame:
-    """One row per purchase_id across micro-batches; state is kept ``horizon`` past the feed's arrival time."""
-    return (
-        feed.withColumn("arrival", event_time("loaded_at"))
-        .withWatermark("arrival", horizon)
-        .dropDuplicatesWithinWatermark(["purchase_id"])
-        .drop("arrival")
-    )
+def read_table_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored purchases table as a stream, whether it is one file or a folder of files."""
+    path = table_path(data_dir, "purchases")
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(target).isDirectory():
+        return read_feed(spark, path)
+    return spark.readStream.schema(schemas.PURCHASES).option("pathGlobFilter", target.getName()).parquet(data_dir)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """What earlier batches wrote, if anything."""
+    try:
+        return spark.read.schema("purchase_id long, purchase_date date, batch long").parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def _new_rows(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """One row for each purchase of the batch that no other batch stored under ``path``."""
+    rows = batch.dropDuplicates(["purchase_id"])
+    before = _stored(batch.sparkSession, path)
+    if before is None:
+        return rows
+    dates = [r[0] for r in rows.select("purchase_date").distinct().collect()]  # one for each day at most
+    known = F.col("purchase_date").isin([d for d in dates if d is not None])
+    same_dates = before.where((F.col("batch") != batch_id) & (known | F.col("purchase_date").isNull()))
+    return rows.join(same_dates.select("purchase_id").distinct(), "purchase_id", "left_anti")
 
 
-def clean_stream(feed: DataFrame) -> DataFrame:
-    """Valid, de-duplicated purchases with trimmed cities and a route key."""
+def _trimmed(rows: DataFrame) -> DataFrame:
+    """Trimmed cities and the route key."""
     return (
-        deduplicated(feed.where(is_valid()))
-        .withColumn("origin", strip_ws("origin"))
+        rows.withColumn("origin", strip_ws("origin"))
         .withColumn("destination", strip_ws("destination"))
         .withColumn("route", F.concat("origin", F.lit(ROUTE_SEPARATOR), "destination"))
     )
 
 
+def _each_batch(feed: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str, available_now: bool) -> None:
+    writer = feed.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(handle)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    query = writer.start()
+    if available_now:
+        _run(query)
+
+
 def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -70,65 +98,44 @@ def _run(query: StreamingQuery) -> None:
 
 
 def ingest_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True) -> dict[str, str]:
-    """Append clean purchases (partitioned by date) and quarantined ids to file sinks, exactly once.
+    """Store clean purchases and quarantined ids, each purchase once, by batch and purchase date.
 
     With ``available_now`` the call processes every file present and returns;
-    otherwise the queries keep running and the caller manages them.
+    otherwise the query keeps running and the caller manages it.
     """
-    checked = deduplicated(feed).withColumn("reason", rejection_reason()).withColumn(
-        "purchase_date", F.to_date("purchased_at")
-    )
-    clean = (
-        checked.where(F.col("reason").isNull())
-        .withColumn("origin", strip_ws("origin"))
-        .withColumn("destination", strip_ws("destination"))
-        .withColumn("route", F.concat("origin", F.lit(ROUTE_SEPARATOR), "destination"))
-        .select(*ingest.CLEAN_COLUMNS)
-    )
-    quarantine = checked.where(F.col("reason").isNotNull()).select("purchase_id", "reason")
     paths = {"clean": f"{out_dir}/clean", "quarantine": f"{out_dir}/quarantine"}
-    queries = []
-    for name, df, parts in (("clean", clean, ["purchase_date"]), ("quarantine", quarantine, [])):
-        writer = (
-            df.writeStream.format("parquet")
-            .option("path", paths[name])
-            .option("checkpointLocation", f"{checkpoint_dir}/{name}")
-            .outputMode("append")
-        )
-        if parts:
-            writer = writer.partitionBy(*parts)
-        if available_now:
-            writer = writer.trigger(availableNow=True)
-        queries.append(writer.start())
-    if available_now:
-        for q in queries:
-            _run(q)
+    columns = {"clean": [*ingest.CLEAN_COLUMNS], "quarantine": ["purchase_id", "reason", "purchase_date"]}
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        checked = batch.withColumn("reason", rejection_reason()).withColumn("purchase_date", F.to_date("purchased_at"))
+        parts = {"clean": checked.where("reason IS NULL"), "quarantine": checked.where("reason IS NOT NULL")}
+        for name, rows in parts.items():
+            fresh = _trimmed(_new_rows(rows, batch_id, paths[name])).select(*columns[name])
+            fresh.write.mode("overwrite").partitionBy("purchase_date").parquet(f"{paths[name]}/batch={batch_id}")
+
+    _each_batch(feed, store, checkpoint_dir, available_now)
     return paths
 
 
-def _maintained(state: DataFrame, out_path: str, checkpoint_dir: str, available_now: bool) -> str:
-    """Run a streaming aggregate in update mode, logging each micro-batch's changed keys.
+SEEN_SUFFIX = "_seen"
+
+
+def _maintained(feed: DataFrame, keys: list[str], sums: dict[str, F.Column], out_path: str, checkpoint_dir: str, available_now: bool) -> str:
+    """Log the sums of each micro-batch's new valid purchases as ``<out_path>/batch=<id>``.
 
-    Every micro-batch writes only the keys whose totals changed, as
-    ``<out_path>/batch=<id>``; overwriting that folder makes a replayed batch
-    rewrite the same rows.  ``current_state`` reads the latest row per key.
-    The work per batch is proportional to the keys it touched, not to the
-    whole state.
+    The purchases counted so far are kept by id and date beside the log.
     """
+    seen = f"{out_path}{SEEN_SUFFIX}"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
-
-    writer = (
-        state.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(publish)
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    query = writer.start()
-    if available_now:
-        _run(query)
+        valid = batch.where(is_valid()).withColumn("purchase_date", F.to_date("purchased_at"))
+        fresh = _new_rows(valid, batch_id, seen)
+        folder = f"{seen}/batch={batch_id}"
+        fresh.write.mode("overwrite").partitionBy("purchase_date").parquet(folder)
+        rows = _trimmed(batch.sparkSession.read.schema(fresh.schema).parquet(folder)).withColumn("hour", hour_of_day("purchased_at"))
+        rows.groupBy(*keys).agg(*[c.alias(n) for n, c in sums.items()]).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+
+    _each_batch(feed, publish, checkpoint_dir, available_now)
     return out_path
 
 
@@ -145,10 +152,8 @@ def _folder_ids(spark: SparkSession, path: str, column: str) -> list[int]:
     return sorted({int(part[len(prefix):]) for f in files for part in f.split("/") if part.startswith(prefix)})
 
 
-def _latest_rows(log: DataFrame, keys: list[str]) -> DataFrame:
-    values = [c for c in log.columns if c not in keys and c != "batch"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_s"))
-    return latest.select(*keys, *[F.col(f"_s.{c}").alias(c) for c in values])
+def _summed(log: DataFrame, keys: list[str]) -> DataFrame:
+    return log.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in log.columns if c not in keys and c != "batch"])
 
 
 def _state_log(spark: SparkSession, out_path: str) -> DataFrame:
@@ -164,13 +169,12 @@ def _state_log(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 def current_state(spark: SparkSession, out_path: str, keys: list[str]) -> DataFrame:
-    """The latest totals per key of a maintained aggregate (a grouped ``max_by`` on batch id).
+    """The totals per key of a maintained aggregate: the sum of all logged increments.
 
-    Rows are totals, not increments, so the row of the newest batch that
-    touched a key is that key's current value.  Reading starts from the newest
-    snapshot, if any, so the work follows the batches logged since then.
+    Reading starts from the newest snapshot, if any, so the work follows the
+    batches logged since then.
     """
-    return _latest_rows(_state_log(spark, out_path), keys)
+    return _summed(_state_log(spark, out_path), keys)
 
 
 def snapshot_state(spark: SparkSession, out_path: str, keys: list[str]) -> int | None:
@@ -190,7 +194,7 @@ def snapshot_state(spark: SparkSession, out_path: str, keys: list[str]) -> int |
     if taken and taken[-1] >= upto:
         return taken[-1]
     log = _state_log(spark, out_path).where(F.col("batch") <= upto)
-    _latest_rows(log, keys).write.mode("overwrite").parquet(f"{snapshots}/upto={upto}")
+    _summed(log, keys).write.mode("overwrite").parquet(f"{snapshots}/upto={upto}")
     return upto
 
 
@@ -200,15 +204,14 @@ CUSTOMER_KEYS = ["customer_id"]
 CUSTOMER_HOUR_KEYS = ["customer_id", "hour"]
 
 
+def _demand_sums() -> dict[str, F.Column]:
+    return {"purchases": F.count(F.lit(1)), "tickets": F.sum("tickets"), "gmv": F.sum("gmv")}
+
+
 def hourly_route_demand_stream(feed: DataFrame, out_path: str, checkpoint_dir: str, available_now: bool = True) -> str:
     """Per (route, hour of day): purchases, tickets and gmv, kept current as purchases arrive."""
-    state = (
-        clean_stream(feed)
-        .withColumn("hour", hour_of_day("purchased_at"))
-        .groupBy(*ROUTE_HOUR_KEYS)
-        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("tickets").alias("tickets"), F.sum("gmv").alias("gmv"))
-    )
-    return _maintained(state, out_path, checkpoint_dir, available_now)
+    sums = _demand_sums()
+    return _maintained(feed, ROUTE_HOUR_KEYS, sums, out_path, checkpoint_dir, available_now)
 
 
 def hourly_route_demand_table(spark: SparkSession, out_path: str) -> DataFrame:
@@ -219,10 +222,8 @@ def hourly_route_demand_table(spark: SparkSession, out_path: str) -> DataFrame:
 
 def carrier_route_share_stream(feed: DataFrame, out_path: str, checkpoint_dir: str, available_now: bool = True) -> str:
     """Per (route, carrier): ticket and gmv totals, kept current; shares are derived on reading."""
-    state = clean_stream(feed).groupBy(*ROUTE_CARRIER_KEYS).agg(
-        F.sum("tickets").alias("tickets"), F.sum("gmv").alias("gmv")
-    )
-    return _maintained(state, out_path, checkpoint_dir, available_now)
+    sums = {"tickets": F.sum("tickets"), "gmv": F.sum("gmv")}
+    return _maintained(feed, ROUTE_CARRIER_KEYS, sums, out_path, checkpoint_dir, available_now)
 
 
 def carrier_route_share_table(spark: SparkSession, out_path: str) -> DataFrame:
@@ -234,15 +235,15 @@ def carrier_route_share_table(spark: SparkSession, out_path: str) -> DataFrame:
 
 def customer_features_stream(feed: DataFrame, out_path: str, checkpoint_dir: str, available_now: bool = True) -> str:
     """Per customer: sums and counts behind the behaviour features, kept current as purchases arrive."""
-    state = clean_stream(feed).groupBy(*CUSTOMER_KEYS).agg(
-        F.count(F.lit(1)).alias("purchases"),
-        F.sum("gmv").alias("gmv_sum"),
-        F.sum("tickets").alias("tickets_sum"),
-        F.sum(F.col("has_return").cast("int")).alias("returns"),
-        F.count("has_return").alias("known_returns"),
-        F.sum(hour_of_day("purchased_at")).alias("hour_sum"),
-    )
-    return _maintained(state, out_path, checkpoint_dir, available_now)
+    sums = {
+        "purchases": F.count(F.lit(1)),
+        "gmv_sum": F.sum("gmv"),
+        "tickets_sum": F.sum("tickets"),
+        "returns": F.sum(F.col("has_return").cast("int")),
+        "known_returns": F.count("has_return"),
+        "hour_sum": F.sum("hour"),
+    }
+    return _maintained(feed, CUSTOMER_KEYS, sums, out_path, checkpoint_dir, available_now)
 
 
 def customer_features_table(spark: SparkSession, out_path: str) -> DataFrame:
@@ -261,13 +262,8 @@ def customer_features_table(spark: SparkSession, out_path: str) -> DataFrame:
 def segment_hourly_demand_stream(feed: DataFrame, out_path: str, checkpoint_dir: str,
                                  available_now: bool = True) -> str:
     """Per (customer, hour): purchases, tickets and gmv, kept current as purchases arrive."""
-    state = (
-        clean_stream(feed)
-        .withColumn("hour", hour_of_day("purchased_at"))
-        .groupBy(*CUSTOMER_HOUR_KEYS)
-        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("tickets").alias("tickets"), F.sum("gmv").alias("gmv"))
-    )
-    return _maintained(state, out_path, checkpoint_dir, available_now)
+    sums = _demand_sums()
+    return _maintained(feed, CUSTOMER_HOUR_KEYS, sums, out_path, checkpoint_dir, available_now)
 
 
 def segment_hourly_demand_table(spark: SparkSession, out_path: str, quantile: float = 0.8) -> DataFrame:
@@ -289,7 +285,8 @@ def daily_sales_stream(feed: DataFrame, out_path: str, checkpoint_dir: str, late
     """Daily sales per route by purchase time; a day closes ``lateness`` after the feed passes it.
 
     Rows for a closed day are dropped by the watermark.  Each closed day is
-    appended once to a Parquet file sink.
+    appended once to a Parquet file sink.  The last days of a feed stay open and
+    are not in the table until later purchases close them.
     """
     valid = feed.where(is_valid()).withColumn("event", event_time("purchased_at")).withWatermark("event", lateness)
     daily = (
@@ -321,6 +318,7 @@ def daily_sales_stream(feed: DataFrame, out_path: str, checkpoint_dir: str, late
 
 __all__ = [
     "read_feed",
+    "read_table_feed",
     "ingest_stream",
     "hourly_route_demand_stream",
     "carrier_route_share_stream",
