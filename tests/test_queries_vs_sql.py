@@ -33,6 +33,7 @@ CASES = {
     "ticket_opportunity_by_segment": (q.ticket_opportunity_by_segment, reports.TICKET_OPPORTUNITY_BY_SEGMENT_SQL),
     "distinct_segments": (q.distinct_segments, reports.DISTINCT_SEGMENTS_SQL),
     "opportunity_by_carrier": (q.opportunity_by_carrier, reports.OPPORTUNITY_BY_CARRIER_SQL),
+    "segment_drilldown_job": (published.segment_drilldown_job, reports.CARRIER_OPPORTUNITY_SQL),
     "busiest_hour": (q.busiest_hour, reports.BUSIEST_HOUR_SQL),
     "peak_leaders": (q.peak_leaders, reports.PEAK_LEADERS_SQL),
     "profile_report": (q.profile_report, reports.PROFILE_REPORT_SQL),
@@ -85,6 +86,7 @@ ODD_CASES = [
     "report_file_status",
     "export_recommendation_detail",
     "coerce_opportunity",
+    "segment_drilldown_job",
     "kpi_report",
     "segment_profile",
 ]

@@ -21,14 +21,15 @@ def _return_flag() -> Column:
     return F.col("has_return").cast("int")
 
 
-def customer_features(clean: DataFrame) -> DataFrame:
+def customer_features(clean: DataFrame, *more: Column) -> DataFrame:
     """One row per customer: purchase count and per-purchase means of spend, tickets, return legs and hour.
 
     ``return_rate`` averages ``has_return`` as 1/0 over the purchases where it is
     known, and is NULL when it never is.  Money is summed exactly as decimal and
     divided once as a double.  The aggregation is partial-then-final, so a
     customer who makes a large share of all purchases is reduced to one row per
-    map task before the customer-keyed shuffle.
+    map task before the customer-keyed shuffle.  ``more`` are further aggregates
+    to take in the same pass.
     """
     return clean.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("purchases"),
@@ -36,6 +37,7 @@ def customer_features(clean: DataFrame) -> DataFrame:
         F.avg("tickets").alias("avg_tickets"),
         F.avg(_return_flag()).alias("return_rate"),
         F.avg(hour_of_day("purchased_at")).alias("avg_hour"),
+        *more,
     )
 
 

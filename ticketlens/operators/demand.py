@@ -129,11 +129,12 @@ def enrich_purchases(clean: DataFrame, quantile: float = 0.8, segments: DataFram
     flags = counts.crossJoin(F.broadcast(threshold)).select(
         "customer_id", "purchases", (F.col("purchases") >= F.col("threshold")).alias("is_heavy")
     )
-    joined = hot_key_split_join(clean, flags, "customer_id", "purchases")
+    # The segment joins the flags, one row per customer, so the purchases are joined only once.
     if segments is None:
-        joined = joined.withColumn("segment", stand_in_segment("customer_id"))
+        flags = flags.withColumn("segment", stand_in_segment("customer_id"))
     else:
-        joined = joined.join(segments.select("customer_id", F.col("segment").cast("int")), "customer_id")
+        flags = flags.join(segments.select("customer_id", F.col("segment").cast("int").alias("segment")), "customer_id")
+    joined = hot_key_split_join(clean, flags, "customer_id", "purchases")
     return joined.select(
         "purchase_id",
         "customer_id",

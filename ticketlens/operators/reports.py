@@ -160,17 +160,22 @@ def distinct_segments(detail: DataFrame) -> DataFrame:
     return detail.select("segment").where(F.col("segment").isNotNull()).distinct().orderBy("segment")
 
 
-def opportunity_by_carrier(detail: DataFrame, segment: int) -> DataFrame:
-    """Total opportunity per non-NULL carrier within one segment; 0 when all its values are unparseable."""
-    require_columns(detail, ["segment", "carrier", "opportunity"], "opportunity_by_carrier")
-    rows = coerce_opportunity(segment_detail(detail, segment))
+def carrier_opportunity(detail: DataFrame) -> DataFrame:
+    """Total opportunity per segment and carrier, both known; 0 when all values of the two are unparseable."""
+    require_columns(detail, ["segment", "carrier", "opportunity"], "carrier_opportunity")
     return (
-        rows.where(F.col("carrier").isNotNull())
-        .groupBy("carrier")
+        coerce_opportunity(detail)
+        .where(F.col("segment").isNotNull() & F.col("carrier").isNotNull())
+        .groupBy("segment", "carrier")
         .agg(F.coalesce(F.sum("opportunity_value"), F.lit(0.0)).alias("opportunity"))
     )
 
 
+def opportunity_by_carrier(detail: DataFrame, segment: int) -> DataFrame:
+    """The rows of ``carrier_opportunity`` for one segment."""
+    return carrier_opportunity(segment_detail(detail, segment)).drop("segment")
+
+
 def busiest_hour(peaks: DataFrame) -> DataFrame:
     """Per segment, the whole stored row with the most purchases; ties to the lower hour.
 
@@ -351,6 +356,11 @@ FROM conversion_potential GROUP BY segment"""
 
 DISTINCT_SEGMENTS_SQL = "SELECT DISTINCT segment FROM recommendation_detail WHERE segment IS NOT NULL"
 
+CARRIER_OPPORTUNITY_SQL = (
+    f"SELECT segment, carrier, COALESCE(SUM({PLAIN_NUMBER_SQL.format('opportunity')}), 0.0) AS opportunity "
+    "FROM recommendation_detail WHERE segment IS NOT NULL AND carrier IS NOT NULL GROUP BY segment, carrier"
+)
+
 OPPORTUNITY_BY_CARRIER_SQL = (
     "SELECT carrier, coalesce(sum("
     + PLAIN_NUMBER_SQL.format("opportunity")

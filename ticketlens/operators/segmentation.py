@@ -14,6 +14,7 @@ places every time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -39,11 +40,16 @@ class SegmentModel:
     pipeline: PipelineModel
     numbering: dict[int, int]
 
-    def assign(self, features: DataFrame) -> DataFrame:
-        """(customer_id, segment) for each feature row, by nearest fitted centre in the fitted scaling."""
-        scored = self.pipeline.transform(model_features(features))
+    def assign(self, features: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """(customer_id, segment) for each feature row, by nearest fitted centre in the fitted scaling.
+
+        ``keep`` names columns to carry along as they are, NULLs included.
+        """
+        held = features.withColumn("_kept", F.struct(*keep)) if keep else features
+        scored = self.pipeline.transform(model_features(held))
         mapping = F.create_map(*[x for k, v in sorted(self.numbering.items()) for x in (F.lit(k), F.lit(v))])
-        return scored.select("customer_id", mapping[F.col("cluster")].cast("int").alias("segment"))
+        segment = mapping[F.col("cluster")].cast("int").alias("segment")
+        return scored.select("customer_id", segment, *(["_kept.*"] if keep else []))
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Save the pipeline and, beside it, the (cluster, segment) numbering as a k-row table."""

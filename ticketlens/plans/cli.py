@@ -46,7 +46,28 @@ def _dashboard(spark, data, out):
     return {"status": status, **written}
 
 
+def _fitted_peaks(spark, data, out):
+    return jobs.fitted_peaks_job(spark, read_table(spark, data, "purchases"), out)
+
+
+def _fitted_recommendations(spark, data, out):
+    return jobs.fitted_recommendations_job(spark, read_table(spark, data, "purchases"), out)
+
+
+def _report_files(spark, data, out):
+    status, written = jobs.report_files_dashboard_job(read_table(spark, data, "report_files"), out)
+    return {"status": status, **written}
+
+
+def _drilldown(spark, data, out):
+    return jobs.segment_drilldown_job(read_table(spark, data, "recommendation_detail"), out)
+
+
 JOBS = {
+    "fitted-peaks": _fitted_peaks,
+    "fitted-recommendations": _fitted_recommendations,
+    "report-files": _report_files,
+    "drilldown": _drilldown,
     "ingest": _ingest,
     "segments": _segments,
     "peak-hours": _peak_hours,

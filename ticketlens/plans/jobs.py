@@ -2,10 +2,11 @@
 
 Jobs overwrite their outputs, so a rerun -- or a restart after a failure --
 leaves exactly one copy of each result.  Spark's file commit protocol makes
-each write all-or-nothing, and lost executors only cause their tasks to be
-recomputed from lineage.  Where a job writes several tables from one
-intermediate, the intermediate is persisted so that the expensive shuffle runs
-once.
+each write commit its files together, but the old table is gone from the start
+of the write to its end, and a job that writes several tables writes them in
+turn: after a stop in between, run the job again before reading.  Lost executors
+only cause their tasks to be recomputed.  What several tables of a job need is
+written to the shared folder once.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from ticketlens import schemas
 from ticketlens.functions.cleaning import clean_purchases
 from ticketlens.operators import affinity, customers, ingest, recommend, reports
 from ticketlens.operators.segmentation import SegmentModel, fit_segments
-from ticketlens.plans.queries import PurchasePipeline
-from ticketlens.sources.delimited import as_schema, read_delimited, run_time, write_delimited
+from ticketlens.plans.queries import PIPELINE_INPUTS, PurchasePipeline
+from ticketlens.sources.delimited import as_schema, parse_report_file, read_delimited, run_time, write_delimited
 from ticketlens.session import materialize
 from ticketlens.sources.status import check_tables
 
@@ -49,14 +50,13 @@ def read_clean(spark: SparkSession, path: str) -> DataFrame:
 # ------------------------------------------------------------------ segments
 
 
-def customer_segments(raw: DataFrame, k: int = 8, seed: int = 42) -> tuple[DataFrame, SegmentModel, DataFrame]:
-    """Fit segments on the clean customers of ``raw``: (per-customer features, model, customer→segment)."""
-    clean = clean_purchases(raw, (*customers.FEATURE_INPUTS, "carrier"))
+def customer_segments(clean: DataFrame, k: int = 8, seed: int = 42) -> tuple[SegmentModel, DataFrame]:
+    """Fit segments on the customers of clean purchases: (model, customers with features and segment)."""
     # Fitting, numbering and scoring each read the features; writing them to the shared
     # folder computes the purchase aggregation once and cuts the lineage the iterations carry.
     features = materialize(customers.customer_features(clean), "customer-features")
     model = fit_segments(features, k=k, seed=seed)
-    return features, model, model.assign(features)
+    return model, model.assign(features, keep=customers.FEATURE_COLUMNS)
 
 
 def segmentation_job(spark: SparkSession, raw: DataFrame, out_dir: str, k: int = 8, seed: int = 42) -> dict[str, str]:
@@ -65,11 +65,11 @@ def segmentation_job(spark: SparkSession, raw: DataFrame, out_dir: str, k: int =
     The customer table carries each customer's features beside the segment, so
     the profile is computed from that written table rather than from purchases.
     """
-    features, model, assigned = customer_segments(raw, k, seed)
+    model, assigned = customer_segments(clean_purchases(raw, customers.FEATURE_INPUTS), k, seed)
     paths = {"segments": f"{out_dir}/customer_segments", "profile": f"{out_dir}/segment_profile",
              "model": f"{out_dir}/model"}
     model.save(spark, paths["model"])
-    features.join(assigned, "customer_id").write.mode("overwrite").parquet(paths["segments"])
+    assigned.write.mode("overwrite").parquet(paths["segments"])
     members = spark.read.parquet(paths["segments"])
     profile = customers.segment_profile(members).join(customers.describe_segments(members), "segment", "left")
     profile.write.mode("overwrite").parquet(paths["profile"])
@@ -82,13 +82,45 @@ def assign_new_customers(raw: DataFrame, cutoff: dt.datetime, k: int = 8, seed:
     New customers get the segment of the nearest fitted centre, from features
     over all their clean purchases, in the fitted scaling -- nothing is refitted.
     """
-    clean = clean_purchases(raw, (*customers.FEATURE_INPUTS, "carrier"))
-    before = F.col("purchased_at") < F.lit(cutoff).cast("timestamp_ntz")
-    model = fit_segments(customers.customer_features(clean.where(before)), k=k, seed=seed)
-    first_seen = clean.groupBy("customer_id").agg(F.min("purchased_at").alias("first_seen"))
-    newcomers = first_seen.where(F.col("first_seen") >= F.lit(cutoff).cast("timestamp_ntz")).select("customer_id")
-    features = customers.customer_features(clean.join(newcomers, "customer_id", "left_semi"))
-    return model.assign(features)
+    clean = clean_purchases(raw, customers.FEATURE_INPUTS)
+    limit = F.lit(cutoff).cast("timestamp_ntz")
+    model = fit_segments(customers.customer_features(clean.where(F.col("purchased_at") < limit)), k=k, seed=seed)
+    features = customers.customer_features(clean, F.min("purchased_at").alias("first_seen"))
+    return model.assign(features.where(F.col("first_seen") >= limit))
+
+
+def fitted_pipeline(spark: SparkSession, raw: DataFrame, out_dir: str) -> tuple[DataFrame, PurchasePipeline]:
+    """The purchase pipeline over learned segments, and the customers with features and segment.
+
+    The clean purchases are written once.  The model is saved under ``out_dir`` and loaded again, so
+    the customers are assigned by what later runs will use.
+    """
+    clean = materialize(clean_purchases(raw, (*PIPELINE_INPUTS, "has_return")), "clean-purchases")
+    features = materialize(customers.customer_features(clean), "customer-features")
+    fit_segments(features).save(spark, f"{out_dir}/model")
+    kept = SegmentModel.load(spark, f"{out_dir}/model")
+    kept.assign(features, keep=customers.FEATURE_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/customer_segments")
+    members = spark.read.parquet(f"{out_dir}/customer_segments")
+    return members, PurchasePipeline(spark, None, segments=members, clean=clean, materialize=True)
+
+
+def fitted_peaks_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:
+    """Each learned segment's five best hours, with the segment's label."""
+    members, pipeline = fitted_pipeline(spark, raw, out_dir)
+    labelled = reports.attach_segment_labels(pipeline.peaks, customers.describe_segments(members))
+    labelled.write.mode("overwrite").parquet(f"{out_dir}/peak_hours")
+    return {"model": f"{out_dir}/model", "segments": f"{out_dir}/customer_segments", "peaks": f"{out_dir}/peak_hours"}
+
+
+def fitted_recommendations_job(spark: SparkSession, raw: DataFrame, out_dir: str) -> dict[str, str]:
+    """Each learned segment's three best openings, the hourly five behind them, and the conversion estimate."""
+    _, pipeline = fitted_pipeline(spark, raw, out_dir)
+    paths = {name: f"{out_dir}/{name}" for name in ("recommendations", "recommendation_detail", "conversion_potential")}
+    recommend.recommendation_report(pipeline.top_recommendations(3)).write.mode("overwrite").parquet(paths["recommendations"])
+    pipeline.hourly_recommendations(5).write.mode("overwrite").parquet(paths["recommendation_detail"])
+    detail = spark.read.parquet(paths["recommendation_detail"])
+    recommend.conversion_potential(detail).write.mode("overwrite").parquet(paths["conversion_potential"])
+    return paths
 
 
 # ------------------------------------------------------------------ peaks and recommendations
@@ -160,13 +192,12 @@ def dashboard_refresh_job(profile: DataFrame | None, peaks: DataFrame | None, co
         put("ticket_opportunity_by_segment", reports.ticket_opportunity_by_segment(conversion))
     kpi = kpi_sections(profile if ok["segment_profiles"] else None, peaks if ok["hour_peaks"] else None,
                        conversion if ok["conversion_potential"] else None)
-    if kpi is not None:
-        put("kpi_report", kpi)
+    put("kpi_report", kpi)
     return status, written
 
 
-def kpi_sections(profile: DataFrame | None, peaks: DataFrame | None, conversion: DataFrame | None) -> DataFrame | None:
-    """The KPI rows of the sections whose input is given (all eleven when all three are)."""
+def kpi_sections(profile: DataFrame | None, peaks: DataFrame | None, conversion: DataFrame | None) -> DataFrame:
+    """The KPI rows of the sections whose input is given (all eleven when all three are, none without any)."""
     parts = []
     if profile is not None:
         parts.append(reports.kpi_overview(profile))
@@ -175,13 +206,53 @@ def kpi_sections(profile: DataFrame | None, peaks: DataFrame | None, conversion:
     if conversion is not None:
         parts.append(reports.kpi_recommendations(conversion))
     if not parts:
-        return None
+        return SparkSession.active().createDataFrame([], "section string, metric string, value string, detail string")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+# Report files written before the tables had English column names.
+OLD_COLUMN_NAMES = {
+    "cluster": "segment", "hora": "hour", "compras": "purchases", "heavy_tickets": "heavy_purchases",
+    "rank_hora": "hour_rank", "qtd_clientes": "customers", "gmv_medio_cliente": "avg_gmv",
+    "gmv_mediano_cliente": "median_gmv", "passagens_media": "avg_tickets", "pct_retorno": "return_rate",
+    "percentual_retorno": "return_pct", "perfil_textual": "label", "qtd_recomendacoes": "recommendations",
+    "potencial_bruto_tickets": "gross_tickets", "potencial_ganho_tickets": "gain_tickets",
+    "potencial_ganho_reais_60": "gain_revenue", "viacao_recomendada": "carrier", "oportunidade": "opportunity",
+}
+
+
+def report_files_dashboard_job(report_files: DataFrame, out_dir: str) -> tuple[dict[str, str], dict[str, str]]:
+    """``dashboard_refresh_job`` from the delimited report files, with old or new column names.
+
+    The carrier opportunities per segment come from the exported recommendation detail.
+    """
+    present = {r.file_name for r in report_files.where("line_no = 1").select("file_name").distinct().collect()}  # a few files
+
+    def table(file_name: str, schema) -> DataFrame | None:
+        return parse_report_file(report_files, file_name, schema, renamed=OLD_COLUMN_NAMES) if file_name in present else None
+
+    status, written = dashboard_refresh_job(
+        table("segment_profile.csv", schemas.SEGMENT_PROFILES), table("peak_hours.csv", schemas.HOUR_PEAKS),
+        table("conversion.csv", schemas.CONVERSION_POTENTIAL), out_dir)
+    detail = table("recommendation_detail.csv", schemas.RECOMMENDATION_DETAIL)
+    status |= check_tables({"recommendation_detail": detail}, {"recommendation_detail": ("segment", "carrier", "opportunity")})
+    if status["recommendation_detail"] == "ok":
+        written["carrier_opportunity"] = f"{out_dir}/carrier_opportunity"
+        reports.carrier_opportunity(detail).write.mode("overwrite").parquet(written["carrier_opportunity"])
+    return status, written
+
+
+def segment_drilldown_job(detail: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the recommendation detail in one folder per segment, and the carrier opportunities of all segments."""
+    paths = {"detail": f"{out_dir}/recommendation_detail", "carriers": f"{out_dir}/carrier_opportunity"}
+    detail.write.mode("overwrite").partitionBy("segment").parquet(paths["detail"])
+    reports.carrier_opportunity(detail).write.mode("overwrite").parquet(paths["carriers"])
+    return paths
+
+
 def export_recommendation_detail(detail: DataFrame, out_path: str) -> DataFrame:
     """Write the detail as ``;`` text (quoting values that need it) and read it back with the same schema."""
     write_delimited(detail, out_path)
@@ -194,11 +265,16 @@ __all__ = [
     "segmentation_job",
     "customer_segments",
     "assign_new_customers",
+    "fitted_pipeline",
+    "fitted_peaks_job",
+    "fitted_recommendations_job",
     "peak_hours_job",
     "route_recommendation_job",
     "conversion_potential_job",
     "route_affinity_job",
     "dashboard_refresh_job",
     "kpi_sections",
+    "report_files_dashboard_job",
+    "segment_drilldown_job",
     "export_recommendation_detail",
 ]

@@ -42,9 +42,10 @@ def customer_segmentation_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_run_dir(spark, "segment-customers")
-    _, model, assigned = jobs.customer_segments(read_table(spark, data_dir, "purchases"))
+    clean = clean_purchases(read_table(spark, data_dir, "purchases"), customers.FEATURE_INPUTS)
+    model, assigned = jobs.customer_segments(clean)
     model.save(spark, f"{run}/model")
-    assigned.write.mode("overwrite").parquet(f"{run}/customer_segments")
+    assigned.select("customer_id", "segment").write.mode("overwrite").parquet(f"{run}/customer_segments")
     return spark.read.parquet(f"{run}/customer_segments")
 
 
@@ -84,16 +85,50 @@ def dashboard_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(written["kpi_report"])
 
 
+def fitted_segment_peaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best selling hours of each learned segment, labelled."""
+    paths = jobs.fitted_peaks_job(spark, read_table(spark, data_dir, "purchases"), new_run_dir(spark, "fitted-peaks"))
+    return spark.read.parquet(paths["peaks"])
+
+
+def fitted_segment_recommendations_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three best carrier openings of each learned segment."""
+    paths = jobs.fitted_recommendations_job(
+        spark, read_table(spark, data_dir, "purchases"), new_run_dir(spark, "fitted-recommendations"))
+    return spark.read.parquet(paths["recommendations"])
+
+
+def segment_profile_fitted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, spend, tickets and return rate of each learned segment."""
+    paths = jobs.segmentation_job(spark, read_table(spark, data_dir, "purchases"), new_run_dir(spark, "segments"))
+    return spark.read.parquet(paths["profile"]).drop("label")
+
+
+def report_files_dashboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI table from the delimited report files."""
+    _, written = jobs.report_files_dashboard_job(
+        read_table(spark, data_dir, "report_files"), new_run_dir(spark, "report-files"))
+    return spark.read.parquet(written["kpi_report"])
+
+
+def segment_drilldown_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opportunity per carrier for every segment that a reader may choose."""
+    paths = jobs.segment_drilldown_job(
+        read_table(spark, data_dir, "recommendation_detail"), new_run_dir(spark, "drilldown"))
+    return spark.read.parquet(paths["carriers"])
+
+
 def kpi_report_from_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI table built end to end from raw purchases.
 
-    The three small inputs (profile, peak rows, conversion estimate) are written
-    first, so the report's several branches read tiny tables instead of each
-    re-running the purchase pipeline.
+    The feed is cleaned and de-duplicated once.  The three small inputs (profile,
+    peak rows, conversion estimate) are written before the report, so that its
+    several branches read tiny tables.
     """
     run = new_run_dir(spark, "kpi")
-    pipeline = PurchasePipeline(spark, data_dir, materialize=True)
     clean = clean_purchases(read_table(spark, data_dir, "purchases"), (*PIPELINE_INPUTS, "has_return"))
+    clean = materialize(clean, "clean-purchases")
+    pipeline = PurchasePipeline(spark, None, clean=clean, materialize=True)
     per_customer = materialize(customers.with_segment(customers.per_customer_means(clean)), "kpi-customers")
     profile = customers.segment_profile(per_customer)
     conversion = recommend.conversion_potential(pipeline.hourly_recommendations(5))

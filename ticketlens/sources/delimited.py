@@ -17,6 +17,7 @@ the header line is read on the driver, to name the columns.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,16 +82,16 @@ def parse_lines(lines: DataFrame, names: list[str], schema: StructType, ragged_t
 
 
 def parse_report_file(report_files: DataFrame, file_name: str, schema: StructType,
-                      ragged_tail: bool = False) -> DataFrame:
+                      ragged_tail: bool = False, renamed: Mapping[str, str] | None = None) -> DataFrame:
     """Parse one file of a (file_name, line_no, line) table, line 1 being the header.
 
-    A file with no lines is an error, not an empty result.
+    A file with no lines is an error, not an empty result.  ``renamed`` maps header names to ours.
     """
     lines = report_files.where(F.col("file_name") == file_name).dropDuplicates(["file_name", "line_no"])
     header = lines.where(F.col("line_no") == 1).select("line").first()
     if header is None:
         raise ValueError(f"{file_name}: no lines")
-    names = header_fields(header["line"])
+    names = [(renamed or {}).get(name, name) for name in header_fields(header["line"])]
     data = lines.where(F.col("line_no") > 1)
     return parse_lines(data, names, schema, ragged_tail, source=file_name)
 
