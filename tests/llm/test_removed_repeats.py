@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from ticketlens.llm import column_bwt, repeats
+from ticketlens.llm import anchors, column_bwt, repeats
 
 from tests.llm.texts import ODD, documents, sentence, words
 
@@ -64,7 +64,12 @@ def corpus():
     return rows + ODD
 
 
-def test_earlier_strings(spark, corpus):
+@pytest.fixture(params=[1, 200, 100_000], ids=["no hot anchors", "some hot anchors", "all anchors hot"])
+def hot(request, monkeypatch):
+    monkeypatch.setattr(anchors, "HOT_DIVISOR", request.param)
+
+
+def test_earlier_strings(spark, corpus, hot):
     found = column_bwt.remove_earlier(documents(spark, corpus)).collect()
     key = lambda r: (str(r[0]), r[4])
     assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found), key=key) == sorted(earlier_bytes(corpus), key=key)
@@ -76,7 +81,7 @@ def test_anchors_with_many_surroundings(spark, corpus, monkeypatch):
     assert sorted((str(r.doc_id), r.n_removed) for r in found) == sorted((str(x[0]), x[2]) for x in earlier_bytes(corpus))
 
 
-def test_repeated_passages(spark, corpus):
+def test_repeated_passages(spark, corpus, hot):
     found = repeats.remove_repeats(documents(spark, corpus)).collect()
     key = lambda r: (str(r[0]), r[3])
     assert sorted(((r.doc_id, r.n_words, r.n_removed, r.kept_sha256) for r in found), key=key) == sorted(repeated_words(corpus), key=key)

@@ -19,8 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm.text import byte_values, mix, pieces, sliding, span_hashes, split_words, text_bytes, word_hashes
+from ticketlens.llm.work import Workspace
+from ticketlens.operators.joins import hot_key_split_join
 
 KEY = ["doc_id", "_uid"]  # a document: its id, and a hash that tells documents of one id apart
+HOT_DIVISOR = 2000  # anchors with more than about this part of all occurrences are spread over many tasks
 
 
 @dataclass(frozen=True)
@@ -67,16 +70,8 @@ def _kind(docs: DataFrame) -> str:
     return docs.schema["doc_id"].dataType.simpleString()
 
 
-def find_occurrences(texts: DataFrame, scheme: Scheme) -> DataFrame:
-    """All anchor occurrences that share their anchor with another one.
-
-    Columns: the document's key, ``_at`` (unit within the text), ``_anchor``, and
-
-    - ``_first``: it is the first of its context by (doc_id, _at),
-    - ``_later``: another occurrence of its context starts earlier,
-    - ``_twice``: its context occurs at least twice,
-    - ``_contexts``: rows of its anchor if there are several contexts, else 0.
-    """
+def _select_anchors(texts: DataFrame, scheme: Scheme) -> DataFrame:
+    """All anchor occurrences, those with equal surroundings within a text in one row (``_at``, more places in ``_more``)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,21 +96,80 @@ def find_occurrences(texts: DataFrame, scheme: Scheme) -> DataFrame:
                      pa.array(gram[at[begin]].view(np.int64)), pa.array(context[begin].view(np.int64))],
                     [*KEY, "_at", "_more", "_anchor", "_context"])
 
-    found = texts.mapInArrow(run, f"doc_id {_kind(texts)}, _uid long, _at int, _more array<int>, _anchor long, _context long")
+    return texts.mapInArrow(run, f"doc_id {_kind(texts)}, _uid long, _at int, _more array<int>, _anchor long, _context long")
+
+
+def _hot_anchors(found: DataFrame) -> DataFrame:
+    """Every anchor with more than 2/HOT_DIVISOR of all rows; fewer than HOT_DIVISOR anchors in all.
+
+    An anchor's rows are counted in the batches where it holds more than 1/HOT_DIVISOR.  What that
+    leaves out is at most 1/HOT_DIVISOR of all rows, so every anchor with twice that share is found.
+    """
+
+    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            anchor, n = np.unique(batch.column(0).to_numpy(), return_counts=True)
+            many = n * HOT_DIVISOR > batch.num_rows
+            # The last row, without an anchor, counts the batch.
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.append(anchor[many], 0), mask=np.append(np.zeros(many.sum(), bool), True)), pa.array(np.append(n[many], batch.num_rows))],
+                ["_anchor", "_n"])
+
+    sums = found.select("_anchor").mapInArrow(often, "_anchor long, _n long").groupBy("_anchor").agg(F.sum("_n").alias("_n"))
+    top = sums.orderBy(F.desc("_n"), F.asc_nulls_first("_anchor")).limit(HOT_DIVISOR + 1).collect()
+    hot = [(r._anchor,) for r in top[1:] if r._n * HOT_DIVISOR > top[0]._n]
+    return found.sparkSession.createDataFrame(hot, "_anchor long")
+
+
+def _mark_in_order(found: DataFrame) -> DataFrame:
+    """What ``find_occurrences`` tells of each row, from the sorted rows of its anchor."""
     ordered = Window.partitionBy("_anchor").orderBy("_context", "doc_id", "_at")
     everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before, after = (f("_context").over(ordered).eqNullSafe(F.col("_context")) for f in (F.lag, F.lead))
     tied = F.lag("doc_id").over(ordered).eqNullSafe(F.col("doc_id")) & F.lag("_at").over(ordered).eqNullSafe(F.col("_at"))
-    marked = found.select(
+    varied = F.first("_context").over(everything) != F.last("_context").over(everything)
+    return found.select(
         *KEY, "_at", "_more", "_anchor", (~before).alias("_first"), (before & ~tied).alias("_later"),
-        (before | after | F.col("_more").isNotNull()).alias("_twice"), F.count(F.lit(1)).over(everything).alias("_rows"),
-        (F.first("_context").over(everything) != F.last("_context").over(everything)).alias("_varied"))
+        (before | after | F.col("_more").isNotNull()).alias("_twice"), F.when(varied, F.count(F.lit(1)).over(everything)).otherwise(0).alias("_contexts"))
+
+
+def _mark_by_sums(found: DataFrame, work: Workspace) -> DataFrame:
+    """The same for hot anchors: contexts meet as sums, and no task gets all rows of an anchor or a context."""
+    contexts = work.save(found.groupBy("_context").agg(
+        F.first("_anchor").alias("_anchor"), F.min(F.struct("doc_id", "_at", "_uid")).alias("_lo"),
+        F.count(F.lit(1)).alias("_rows"), F.count("_more").alias("_inner")), "hot-contexts")
+    per_anchor = contexts.groupBy("_anchor").agg(F.count(F.lit(1)).alias("_n"))
+    twice = (F.col("_rows") > 1) | (F.col("_inner") > 0)
+    leading = contexts.join(F.broadcast(per_anchor), "_anchor").select(  # fewer than HOT_DIVISOR anchors
+        "_lo.doc_id", "_lo._uid", "_lo._at", F.lit(None).cast("array<int>").alias("_more"), "_anchor", F.lit(True).alias("_first"),
+        F.lit(False).alias("_later"), twice.alias("_twice"), F.when(F.col("_n") > 1, F.col("_n")).otherwise(0).alias("_contexts"))
+    rows = hot_key_split_join(found.drop("_anchor"), contexts.where(twice), "_context", "_rows")
+    later = F.struct("doc_id", "_at") > F.struct("_lo.doc_id", "_lo._at")
+    return leading.unionByName(rows.select(
+        *KEY, "_at", "_more", "_anchor", F.lit(False).alias("_first"), later.alias("_later"), F.lit(True).alias("_twice"), F.lit(0).cast("long").alias("_contexts")))
+
+
+def find_occurrences(texts: DataFrame, scheme: Scheme, work: Workspace) -> DataFrame:
+    """All anchor occurrences that share their anchor or their context with another one.
+
+    Columns: the document's key, ``_at`` (unit within the text), ``_anchor``, and
+
+    - ``_first``: it stands for its context, being the first by (doc_id, _at),
+    - ``_later``: another occurrence of its context starts earlier,
+    - ``_twice``: its context occurs at least twice,
+    - ``_contexts``: with ``_first``, a bound on the anchor's contexts if there are several, else 0.
+    """
+    found = work.save(_select_anchors(texts, scheme), "anchors")
+    hot = F.broadcast(_hot_anchors(found))
+    marked = _mark_in_order(found.join(hot, "_anchor", "left_anti")).unionByName(_mark_by_sums(found.join(hot, "_anchor", "left_semi"), work))
     places = F.concat(F.array("_at"), F.coalesce("_more", F.array().cast("array<int>")))
-    every = marked.where("_rows > 1 OR _more IS NOT NULL").select("*", F.posexplode(places).alias("_number", "_place"))
+    every = marked.where("_twice OR _contexts > 0").select("*", F.posexplode(places).alias("_number", "_place"))
     lead = F.col("_number") == 0
-    return every.select(
+    seeds = work.save(every.select(
         *KEY, F.col("_place").alias("_at"), "_anchor", (F.col("_first") & lead).alias("_first"), (F.col("_later") | ~lead).alias("_later"),
-        "_twice", F.when(F.col("_varied"), F.col("_rows")).otherwise(0).alias("_contexts"))
+        "_twice", "_contexts"), "seeds")
+    work.drop("anchors", "hot-contexts")
+    return seeds
 
 
 def with_lists(texts: DataFrame, rows: DataFrame, name: str, item: Column, how: str = "left") -> DataFrame:

@@ -125,7 +125,7 @@ def remove_earlier(docs: DataFrame, scheme: anchors.Scheme = BYTES, with_bytes:
     """
     work = Workspace(docs.sparkSession, "column-bwt")
     texts = anchors.keyed(docs)
-    seeds = work.save(anchors.find_occurrences(texts, scheme), "seeds")
+    seeds = anchors.find_occurrences(texts, scheme, work)
     varied = seeds.where("_first AND _contexts > 0")
     strings = work.save(_cut_strings(texts, varied.where(F.col("_contexts") <= BLOCK_ROWS), scheme), "strings")
     is_later = lambda own, lo, hi: (own["doc_id"] > lo["doc_id"]) | (own["doc_id"].eqNullSafe(lo["doc_id"]) & (own["_start"] > lo["_start"])) | (own["doc_id"].isNotNull() & lo["doc_id"].isNull())

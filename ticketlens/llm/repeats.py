@@ -24,7 +24,7 @@ WORDS = anchors.Scheme(size=35, gram=8, words=True)
 def repeated_spans(docs: DataFrame, scheme: anchors.Scheme, work: Workspace) -> DataFrame:
     """Spans of words (document's key, _from, _to) that together cover every repeated window."""
     texts = anchors.keyed(docs)
-    seeds = work.save(anchors.find_occurrences(texts, scheme), "seeds")
+    seeds = anchors.find_occurrences(texts, scheme, work)
     whole = anchors.context_spans(seeds.where("_twice"), scheme)
     edges = anchors.compare_windows(texts, seeds.where("_first AND _contexts > 0"), scheme, lambda own, lo, hi: F.lit(True))
     return work.save(whole.unionByName(edges), "spans")
