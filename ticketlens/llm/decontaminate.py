@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from ticketlens.llm.text import pieces, span_hashes, split_words, text_bytes, word_array, word_hashes
 
-INDEX_BYTES = 16 << 20  # benchmark text indexed at once; a larger benchmark takes several passes
+INDEX_BYTES = 4 << 20  # benchmark text indexed at once; a larger benchmark takes several passes
 BLOCK = 16  # items in a block
+SUMS_AT_ONCE = 1 << 20  # impacts added up in one go
 K1, B = 1.2, 0.75
 LEAST_SCORE = 0.6  # of the score that the item's own text reaches
 LEAST_OVERLAP = 0.5  # of the question's word runs, and of the answer's
@@ -39,7 +40,11 @@ def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 class ItemIndex:
-    """Impacts of words on items, in blocks of items with similar thresholds."""
+    """Inverted index: the impacts of words on items, in blocks of items with similar thresholds.
+
+    A word's postings are the blocks that hold it, each with the impacts on the block's items.  Its
+    size follows the benchmark's text, not the product of words and items.
+    """
 
     def __init__(self, ids: list, texts: list[str], questions: list[int] | None = None):
         letters, at, first = plain_words(pa.array(texts, pa.string()))
@@ -59,12 +64,16 @@ class ItemIndex:
         order = order[known[order]]
         place = np.full(len(ids), -1)
         place[order] = np.arange(len(order))
-        self.ids, self.least = [ids[i] for i in order], own[order] * LEAST_SCORE
+        self.ids = [ids[i] for i in order]
         self.n_blocks = -(-len(order) // BLOCK)
-        self.impact = np.zeros((len(self.vocabulary), self.n_blocks * BLOCK), np.float32)
-        self.impact[term, place[item]] = impact
-        self.block_impact = self.impact.reshape(len(self.vocabulary), self.n_blocks, BLOCK).max(axis=2) if self.n_blocks else self.impact
-        self.block_least = np.array([self.least[b * BLOCK: (b + 1) * BLOCK].min() for b in range(self.n_blocks)])
+        self.least = np.full((self.n_blocks, BLOCK), np.inf)
+        self.least.ravel()[: len(order)] = own[order] * LEAST_SCORE
+        self.block_least = self.least.min(axis=1) if self.n_blocks else np.zeros(0)
+        posting, at_posting = np.unique(term * np.int64(self.n_blocks or 1) + place[item] // BLOCK, return_inverse=True)
+        self.impact = np.zeros((len(posting), BLOCK), np.float32)
+        self.impact[at_posting, place[item] % BLOCK] = impact
+        self.block, self.block_impact = posting % (self.n_blocks or 1), self.impact.max(axis=1)
+        self.begin = np.searchsorted(posting // (self.n_blocks or 1), np.arange(len(self.vocabulary) + 1))
         self.stride = int(length.max()) if len(ids) else 1  # passages are two strides long, so an item fits into one
         self.runs = []  # of the question and of the answer
         for i in order:
@@ -72,6 +81,30 @@ class ItemIndex:
             middle = a + (questions[i] if questions else (b - a + 1) // 2)
             self.runs.append([_runs(self.hashes, a, middle), _runs(self.hashes, middle, b)])
 
+    def _scores(self, term: np.ndarray, edge: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(passage, block, scores of its items) wherever the block's bound reaches its threshold.
+
+        ``term`` holds the passages' words one after the other, ``edge`` where each passage begins.
+        """
+        n_postings = self.begin[term + 1] - self.begin[term]
+        bounds = np.append(edge, len(term))
+        part = np.cumsum(np.add.reduceat(n_postings, edge) + self.n_blocks) // SUMS_AT_ONCE
+        cuts = np.flatnonzero(np.diff(part)) + 1
+        for p, q in zip([0, *cuts.tolist()], [*cuts.tolist(), len(edge)]):
+            a, b = bounds[p], bounds[q]
+            n = n_postings[a:b]
+            posting = np.repeat(self.begin[term[a:b]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            passage = np.repeat(np.repeat(np.arange(q - p), np.diff(bounds[p: q + 1])), n)
+            cell = passage * self.n_blocks + self.block[posting]
+            bound = np.bincount(cell, weights=self.block_impact[posting], minlength=(q - p) * self.n_blocks)
+            alive = (bound.reshape(-1, self.n_blocks) >= self.block_least * (1 - 1e-5)).ravel()[cell]
+            if alive.any():
+                posting, cell = posting[alive], cell[alive]
+                order = np.argsort(cell, kind="stable")
+                posting, cell = posting[order], cell[order]
+                first = np.flatnonzero(np.append(True, np.diff(cell) > 0))
+                yield p + cell[first] // self.n_blocks, cell[first] % self.n_blocks, np.add.reduceat(self.impact[posting], first)
+
     def matches(self, texts: pa.Array) -> tuple[np.ndarray, list, np.ndarray, np.ndarray, np.ndarray]:
         """Leaks as (text number, item id, score, question overlap, answer overlap), the best passage of each."""
         letters, at, first = plain_words(texts)
@@ -94,30 +127,19 @@ class ItemIndex:
             return np.zeros(0, int), [], *[np.zeros(0)] * 3
         edge = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
         passages = passage[edge]
-        number = np.repeat(np.arange(len(edge)), np.diff(np.append(edge, len(pair))))
         best: dict[tuple[int, int], tuple] = {}
         own_hashes = None
-        for low in range(0, self.n_blocks, BLOCK):
-            bound = np.add.reduceat(self.block_impact[term, low: low + BLOCK], edge)
-            alive = bound >= self.block_least[low: low + BLOCK] * (1 - 1e-5)
-            for b in np.flatnonzero(alive.any(axis=0)):
-                rows = np.flatnonzero(alive[number, b])
-                starts = np.flatnonzero(np.append(True, np.diff(number[rows]) > 0))
-                lo = (low + b) * BLOCK
-                score = np.add.reduceat(self.impact[term[rows], lo: lo + BLOCK], starts)
-                least = np.full(BLOCK, np.inf)
-                least[: len(self.least[lo: lo + BLOCK])] = self.least[lo: lo + BLOCK]
-                for i, j in zip(*np.nonzero(score >= least * (1 - 1e-5))):
-                    where = passages[number[rows[starts[i]]]]
-                    t = int(np.searchsorted(first_block, where, "right") - 1)
-                    if own_hashes is None:
-                        own_hashes = word_hashes(letters, at)
-                    begin = first[t] + (where - first_block[t]) * self.stride
-                    end = min(first[t + 1], begin + 2 * self.stride)
-                    held = [_share(r, own_hashes, begin, end) for r in self.runs[lo + j]]
-                    if min(held) >= LEAST_OVERLAP:
-                        key = (t, lo + j)
-                        best[key] = max(best.get(key, (0.0,)), (float(score[i, j]), *held))
+        for number, item_block, score in self._scores(term, edge):
+            for i, j in zip(*np.nonzero(score >= self.least[item_block] * (1 - 1e-5))):
+                where, item = passages[number[i]], int(item_block[i]) * BLOCK + int(j)
+                t = int(np.searchsorted(first_block, where, "right") - 1)
+                if own_hashes is None:
+                    own_hashes = word_hashes(letters, at)
+                begin = first[t] + (where - first_block[t]) * self.stride
+                end = min(first[t + 1], begin + 2 * self.stride)
+                held = [_share(r, own_hashes, begin, end) for r in self.runs[item]]
+                if min(held) >= LEAST_OVERLAP:
+                    best[t, item] = max(best.get((t, item), (0.0,)), (float(score[i, j]), *held))
         keys = sorted(best)
         found = np.array([best[k] for k in keys]).reshape(-1, 3)
         return np.array([k[0] for k in keys], int), [self.ids[k[1]] for k in keys], *found.T
