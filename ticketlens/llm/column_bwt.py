@@ -132,6 +132,7 @@ def remove_earlier(docs: DataFrame, scheme: anchors.Scheme = BYTES, with_bytes:
     crowded = anchors.compare_windows(texts, varied.where(F.col("_contexts") > BLOCK_ROWS), scheme, is_later)
     spans = anchors.context_spans(seeds.where("_later"), scheme).unionByName(_insert_columns(strings, scheme)).unionByName(crowded)
     spans = work.save(spans, "spans")
+    work.drop("seeds", "strings")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -235,7 +235,9 @@ def near_duplicates(docs: DataFrame, work: Workspace | None = None) -> DataFrame
     classes = work.save(classes.withColumn("_id", F.monotonically_increasing_id()), "classes")
 
     members = work.save(_members(_buckets(classes, work), work).join(classes.select("_id", "_class", "_doc"), "_id"), "members")
+    work.drop(*[f"split-{d}" for d in range(1, DEPTH)], "buckets", "kept")
     found = work.save(_compare_all(_with_sets(texts, members)), "found")
+    work.drop("members")
     links = found.groupBy("_id").agg(F.sum("_links").alias("n_links"))
     roots = connected(found.select(F.col("_id").alias("_a"), F.col("_root").alias("_b")), work)
     grouped = classes.drop("_least").join(roots, F.col("_id") == F.col("_node"), "left").join(links, "_id", "left").select(

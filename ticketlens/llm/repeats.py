@@ -27,7 +27,9 @@ def repeated_spans(docs: DataFrame, scheme: anchors.Scheme, work: Workspace) ->
     seeds = anchors.find_occurrences(texts, scheme, work)
     whole = anchors.context_spans(seeds.where("_twice"), scheme)
     edges = anchors.compare_windows(texts, seeds.where("_first AND _contexts > 0"), scheme, lambda own, lo, hi: F.lit(True))
-    return work.save(whole.unionByName(edges), "spans")
+    spans = work.save(whole.unionByName(edges), "spans")
+    work.drop("seeds")
+    return spans
 
 
 def remove_repeats(docs: DataFrame, scheme: anchors.Scheme = WORDS, with_text: bool = False) -> DataFrame:
