@@ -99,7 +99,7 @@ def _select_anchors(texts: DataFrame, scheme: Scheme) -> DataFrame:
     return texts.mapInArrow(run, f"doc_id {_kind(texts)}, _uid long, _at int, _more array<int>, _anchor long, _context long")
 
 
-def _hot_anchors(found: DataFrame) -> DataFrame:
+def _hot_anchors(found: DataFrame) -> list[int]:
     """Every anchor with more than 2/HOT_DIVISOR of all rows; fewer than HOT_DIVISOR anchors in all.
 
     An anchor's rows are counted in the batches where it holds more than 1/HOT_DIVISOR.  What that
@@ -117,8 +117,7 @@ def _hot_anchors(found: DataFrame) -> DataFrame:
 
     sums = found.select("_anchor").mapInArrow(often, "_anchor long, _n long").groupBy("_anchor").agg(F.sum("_n").alias("_n"))
     top = sums.orderBy(F.desc("_n"), F.asc_nulls_first("_anchor")).limit(HOT_DIVISOR + 1).collect()
-    hot = [(r._anchor,) for r in top[1:] if r._n * HOT_DIVISOR > top[0]._n]
-    return found.sparkSession.createDataFrame(hot, "_anchor long")
+    return [r._anchor for r in top[1:] if r._n * HOT_DIVISOR > top[0]._n]
 
 
 def _mark_in_order(found: DataFrame) -> DataFrame:
@@ -160,8 +159,8 @@ def find_occurrences(texts: DataFrame, scheme: Scheme, work: Workspace) -> DataF
     - ``_contexts``: with ``_first``, a bound on the anchor's contexts if there are several, else 0.
     """
     found = work.save(_select_anchors(texts, scheme), "anchors")
-    hot = F.broadcast(_hot_anchors(found))
-    marked = _mark_in_order(found.join(hot, "_anchor", "left_anti")).unionByName(_mark_by_sums(found.join(hot, "_anchor", "left_semi"), work))
+    hot = F.col("_anchor").isin(_hot_anchors(found))
+    marked = _mark_in_order(found.where(~hot)).unionByName(_mark_by_sums(found.where(hot), work))
     places = F.concat(F.array("_at"), F.coalesce("_more", F.array().cast("array<int>")))
     every = marked.where("_twice OR _contexts > 0").select("*", F.posexplode(places).alias("_number", "_place"))
     lead = F.col("_number") == 0
