@@ -41,3 +41,14 @@ def test_odd_vectors(spark):
     found = {q: [r.vec_id for r in sorted(rows, key=lambda r: r["rank"]) if r.query_id == q] for q in {r.query_id for r in rows}}
     assert found == {0: [3, 4, 20, 5], 20: [3, 4, 5, 0]}
     assert vector_search.nearest_vectors(table.where("false"), table.where("false")).count() == 0
+
+
+def test_many_equal_vectors(spark, monkeypatch):
+    """Copies tie; the least ids come first, and no query finds itself. Small blocks split the lists."""
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 7)
+    rng = np.random.default_rng(8)
+    vectors = {i: np.array([3.0, 1.0, 0.0] if i % 3 else rng.normal(size=3), np.float32) for i in range(300)}
+    table = frame(spark, [(i, v.tolist()) for i, v in vectors.items()])
+    rows = vector_search.nearest_vectors(table, table.where("vec_id % 10 = 0"), 5).collect()
+    found = {q: [r.vec_id for r in sorted(rows, key=lambda r: r["rank"]) if r.query_id == q] for q in range(0, 300, 10)}
+    assert found == exact(vectors, range(0, 300, 10), 5)

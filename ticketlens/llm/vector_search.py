@@ -3,8 +3,10 @@
 Centroids come from a bounded sample that is halved again and again, so that their lists are near
 equal.  Every vector joins the list of its nearest centroid, and those of others nearly as near.  A
 query finds its centroids through a neighbour graph held in memory and reads the lists whose
-distance is within a ratio of the nearest.  Lists are read in blocks of bounded size, so a list that
-holds a large share of all vectors is spread over many tasks.
+distance is within a ratio of the nearest.  Lists and their queries are compared in blocks of bounded
+size, so a list that holds a large share of all vectors is spread over many tasks.
+
+Equal vectors are searched for once, and of their copies only those with the least ids can be found.
 """
 
 from __future__ import annotations
@@ -14,10 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm.work import Workspace
+from ticketlens.operators.joins import hot_key_split_join
 
 SAMPLE = 50_000  # vectors that the centroids are fitted on, at most
 LIST_SIZE = 400  # vectors of the sample or the table per list
@@ -91,14 +94,19 @@ def _vectors(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def _leading_copies(vectors: DataFrame, n: int) -> DataFrame:
+    """Of equal vectors, the n with the least ids."""
+    copies = Window.partitionBy(F.xxhash64("embedding"), "embedding").orderBy("vec_id")
+    return vectors.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= n).drop("_copy")
+
+
 def _top(query_ids, queries, ids, vectors, k) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k best vectors for each query: exact products in double precision, ties to the smaller id."""
     queries, vectors = queries.astype(np.float64), vectors.astype(np.float64)
     rough = queries @ vectors.T
-    rough[query_ids[:, None] == ids[None, :]] = -np.inf
     kth = np.partition(rough, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(queries), -np.inf)
     slack = 1e-9 * (1 + np.abs(np.where(np.isfinite(kth), kth, 0)))
-    q, v = np.nonzero((rough >= (kth - slack)[:, None]) & (rough > -np.inf))
+    q, v = np.nonzero(rough >= (kth - slack)[:, None])
     # The same order of additions for every pair: equal vectors get equal scores.
     score = np.zeros(len(q))
     for d in range(queries.shape[1]):
@@ -129,7 +137,11 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
         return spark.createDataFrame([], schema)
     n, longest = sizes["n"], float(np.sqrt(sizes["m"])) * (1 + 1e-6)
     one = lambda rows: rows.where(F.size("embedding") == sizes["_size"]).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    usable, asked = work.save(one(usable), "usable"), one(queries.where(whole & F.col("vec_id").isNotNull()))
+    reach = k + 1  # a query's own vector may be among the nearest, and goes at the end
+    usable = work.save(_leading_copies(one(vectors.where(whole & F.col("vec_id").isNotNull())), reach), "usable")
+    asked = work.save(one(queries.where(whole & F.col("vec_id").isNotNull())), "asked")
+    # One query stands for all that are equal; its id names them.
+    distinct = work.save(asked.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("_n")), "distinct")
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) / (1 << 30)
     sample = usable.where(draw < min(1.0, SAMPLE / n)).select("embedding").toPandas()["embedding"]
     sample = np.stack(sample.to_list() or [np.ones(sizes["_size"])])
@@ -151,11 +163,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     kind = vectors.schema["embedding"].dataType.simpleString()
     row_schema = f"list long, vec_id long, embedding {kind}"
     postings = work.save(usable.mapInArrow(listed(COPIES, COPY_RATIO), row_schema), "postings")
-    blocks = postings.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
-    sized = F.broadcast(blocks)  # one row per centroid: at most SAMPLE / LIST_SIZE * 2
-    left = asked.mapInArrow(listed(PROBES, PROBE_RATIO), row_schema).join(sized, "list").select(
-        "list", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "vec_id", "embedding")
-    right = postings.join(sized, "list").select("list", F.pmod(F.xxhash64("vec_id"), "blocks").alias("block"), "vec_id", "embedding")
+    probes = work.save(distinct.select("vec_id", "embedding").mapInArrow(listed(PROBES, PROBE_RATIO), row_schema), "probes")
+    count = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias(name))
+    sized = F.broadcast(count(postings, "_vectors").join(count(probes, "_queries"), "list"))  # one row per centroid
+
+    def spread(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row in its own block of the list, once for every block of the other side."""
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        return rows.join(sized, "list").select(
+            "list", F.pmod(F.xxhash64("vec_id"), F.col(own)).alias(f"{own}_at"), every.alias(f"{other}_at"), "vec_id", "embedding")
 
     def best(q: pd.DataFrame, v: pd.DataFrame) -> pd.DataFrame:
         """One row per query: the best of this block."""
@@ -163,16 +179,20 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
         matrix = np.stack(v["embedding"].to_list()) if len(q) and len(v) else None
         for at in range(0, len(q) if matrix is not None else 0, QUERY_ROWS):
             some = q.iloc[at: at + QUERY_ROWS]
-            of, near, score = _top(some["vec_id"].to_numpy(), np.stack(some["embedding"].to_list()), ids, matrix, k)
+            of, near, score = _top(some["vec_id"].to_numpy(), np.stack(some["embedding"].to_list()), ids, matrix, reach)
             edge = np.flatnonzero(np.append(True, np.diff(of) != 0))[: len(of)]
             found += [(of[a], near[a:b], score[a:b]) for a, b in zip(edge, np.append(edge[1:], len(of)))]
         return pd.DataFrame(found, columns=["query_id", "ids", "scores"])
 
-    found = left.groupBy("list", "block").cogroup(right.groupBy("list", "block")).applyInPandas(
+    block = ["list", "_queries_at", "_vectors_at"]
+    found = spread(probes, "_queries", "_vectors").groupBy(*block).cogroup(spread(postings, "_vectors", "_queries").groupBy(*block)).applyInPandas(
         best, "query_id long, ids array<long>, scores array<double>")
-    # A query has k rows from each list it read: few enough to merge in one value.
+    # A query has k + 1 rows from each block it read: few enough to merge in one value.
     pairs = F.transform(F.arrays_zip("scores", "ids"), lambda x: F.struct((-x["scores"]).alias("away"), x["ids"].alias("vec_id")))
     merged = found.groupBy("query_id").agg(F.flatten(F.collect_list(pairs)).alias("all"))
-    nearest = F.slice(F.array_sort(F.array_distinct("all")), 1, k)
-    return merged.select("query_id", F.posexplode(nearest).alias("at", "found")).select(
+    nearest = merged.select("query_id", F.slice(F.array_sort(F.array_distinct("all")), 1, reach).alias("nearest"))
+    answers = work.save(distinct.join(nearest, F.col("vec_id") == F.col("query_id")).select("embedding", "_n", "nearest"), "answers")
+    others = F.slice(F.filter("nearest", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
+    named = hot_key_split_join(asked.withColumnRenamed("vec_id", "query_id"), answers, "embedding", "_n")
+    return named.select("query_id", F.posexplode(others).alias("at", "found")).select(
         "query_id", (F.col("at") + 1).cast("int").alias("rank"), "found.vec_id", (-F.col("found.away")).alias("score"))
