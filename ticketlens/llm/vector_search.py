@@ -190,7 +190,9 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     # A query has k + 1 rows from each block it read: few enough to merge in one value.
     pairs = F.transform(F.arrays_zip("scores", "ids"), lambda x: F.struct((-x["scores"]).alias("away"), x["ids"].alias("vec_id")))
     merged = found.groupBy("query_id").agg(F.flatten(F.collect_list(pairs)).alias("all"))
-    nearest = merged.select("query_id", F.slice(F.array_sort(F.array_distinct("all")), 1, reach).alias("nearest"))
+    # A vector stands in at most COPIES lists, so this many rows hold the nearest ones even if all repeat.
+    best_rows = F.slice(F.array_sort("all"), 1, reach * COPIES)
+    nearest = merged.select("query_id", F.slice(F.array_distinct(best_rows), 1, reach).alias("nearest"))
     answers = work.save(distinct.join(nearest, F.col("vec_id") == F.col("query_id")).select("embedding", "_n", "nearest"), "answers")
     others = F.slice(F.filter("nearest", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
     named = hot_key_split_join(asked.withColumnRenamed("vec_id", "query_id"), answers, "embedding", "_n")
