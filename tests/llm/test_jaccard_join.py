@@ -72,3 +72,12 @@ def test_one_of_each_group_keeps_all_columns(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == sorted({g for _, g, _ in expected(rows).values()})
     assert jaccard_join.one_of_each_group(documents(spark, [])).count() == 0
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    rng = random.Random(4)
+    texts = [sentence(rng, 40) for _ in range(12)]
+    ids = [None] * 5 + [7] * 4 + [1, 2, 3]
+    rows = list(zip(ids, texts)) + [(None, texts[0]), (7, texts[5]), (8, texts[9])]  # the last three repeat others
+    kept = jaccard_join.one_of_each_group(documents(spark, rows)).collect()
+    assert sorted(r.text for r in kept) == sorted(texts)

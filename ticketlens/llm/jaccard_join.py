@@ -218,13 +218,14 @@ def _compare_all(rows: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, work: Workspace | None = None) -> DataFrame:
-    """One row per document: doc_id, class_id, group_id, n_links, n_copies (and ``_row`` if docs has it).
+    """One row per document: doc_id, class_id, group_id, n_links, n_copies (and ``_row`` and ``_root`` if docs has ``_row``).
 
     ``class_id`` is the least doc_id of the documents with the same text, ``n_links`` the number of
     other texts that are similar, ``n_copies`` the number of documents with this text, and
     ``group_id`` the least doc_id of all documents joined by links, directly or through others.
     Texts of fewer than five words count as one run; texts without words (null ones are empty) have no links.
-    Rows that repeat a doc_id stay rows of their own.
+    Rows that repeat a doc_id stay rows of their own.  Groups can share a ``group_id`` then, or have none
+    if all their doc_ids are null; ``_root`` always tells them apart.
     """
     work = work or Workspace(docs.sparkSession, "jaccard")
     extra = [c for c in ("_row",) if c in docs.columns]
@@ -244,8 +245,10 @@ def near_duplicates(docs: DataFrame, work: Workspace | None = None) -> DataFrame
         "_class", "_doc", "n_copies", F.coalesce("_root", "_id").alias("_root"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     grouped = work.save(grouped, "grouped")
     least = grouped.groupBy("_root").agg(F.min("_doc").alias("group_id"))
-    named = grouped.join(least, "_root").select("_class", F.col("_doc").alias("class_id"), "group_id", "n_links", "n_copies")
-    return sketches.select(*extra, "doc_id", "_class").join(named, "_class").select(*extra, "doc_id", "class_id", "group_id", "n_links", "n_copies")
+    root = ["_root"] if extra else []
+    named = grouped.join(least, "_root").select("_class", *root, F.col("_doc").alias("class_id"), "group_id", "n_links", "n_copies")
+    return sketches.select(*extra, "doc_id", "_class").join(named, "_class").select(
+        *extra, *root, "doc_id", "class_id", "group_id", "n_links", "n_copies")
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
@@ -253,5 +256,5 @@ def one_of_each_group(docs: DataFrame) -> DataFrame:
     work = Workspace(docs.sparkSession, "jaccard")
     stored = work.save(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct(*docs.columns).alias("_doc")), "documents")
     found = near_duplicates(stored.select("_row", "_doc.doc_id", "_doc.text"), work)
-    kept = found.groupBy("group_id").agg(F.min(F.struct("doc_id", "_row")).alias("k")).select("k._row")
+    kept = found.groupBy("_root").agg(F.min(F.struct("doc_id", "_row")).alias("k")).select("k._row")
     return stored.join(kept, "_row", "left_semi").select("_doc.*")
