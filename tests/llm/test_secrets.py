@@ -44,3 +44,12 @@ def test_ownership(spark):
     assert found[1].spans == "owned:2:29" and (found[2].n_live, found[2].n_examples) == (1, 0)
     assert found[10].spans == "" and (found[10].n_live, found[10].n_examples) == (0, 1)
     assert secrets.scan_secrets(documents(spark, [])).count() == 0
+
+
+def test_many_repositories_of_one_owner_make_an_example(spark):
+    copied, few = "Qw7" + "eR5t" * 6, "Yu3" + "iO9p" * 6  # made up for the test
+    rows = [(i, f"see {copied}", None, "a") for i in range(secrets.EXAMPLE_REPOSITORIES)]
+    rows += [(100 + i, f"see {few}", None, "a") for i in range(secrets.EXAMPLE_REPOSITORIES - 1)] + [(100, f"see {few}", None, "a")] * 5
+    found = secrets.scan_secrets(documents(spark, rows)).collect()
+    assert {(r.spans, r.n_live, r.n_examples) for r in found if r.doc_id < 100} == {("", 0, 1)}
+    assert {(r.spans, r.n_live, r.n_examples) for r in found if r.doc_id >= 100} == {("owned:4:31", 1, 0)}

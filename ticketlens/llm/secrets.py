@@ -1,8 +1,9 @@
 """Secret scan with corpus-wide ownership, in DataFrame operations only.
 
 Three patterns find assigned secrets, cloud access keys and long hexadecimal strings.  Long tokens
-of mixed characters are further candidates.  A value that many owners publish is a widely copied
-example; one that a single owner holds looks live.  The counts cover every document.
+of mixed characters are further candidates.  A value that many owners publish, or one owner in many
+repositories, is a widely copied example; one that a single owner holds in a few repositories looks
+live.  The counts are exact and cover every document.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ MIXED = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[a-z0-9+/_=-]*[A-Z])(?=
 KINDS = ("assign", "access", "hex", "owned")  # in the order that breaks ties of the start
 MIN_ASSIGNED = 12
 EXAMPLE_OWNERS = 3
+EXAMPLE_REPOSITORIES = 10  # also under one owner
 
 _SPAN = "struct<start:int,rank:int,stop:int,value:string>"
 
@@ -53,13 +55,17 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", name(s), s["start"], s["stop"])), ",")
 
 
-def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", example_owners: int = EXAMPLE_OWNERS) -> DataFrame:
+def scan_secrets(
+        docs: DataFrame, repository: str = "doc_id", owner: str = "source", example_owners: int = EXAMPLE_OWNERS,
+        example_repositories: int = EXAMPLE_REPOSITORIES) -> DataFrame:
     """One row per document: doc_id, n_assign, n_access, n_hex, base_sha256, spans, n_live, n_examples.
 
     ``spans`` lists ``kind:start:end`` by start, in code points, end exclusive: every match of the
-    three patterns, plus as ``owned`` the mixed tokens outside them that only one owner holds.
-    ``n_live`` counts the document's distinct values held by one owner, ``n_examples`` those that at least
-    ``example_owners`` owners hold.  A null text has no spans; null is an owner like any other.
+    three patterns, plus as ``owned`` the mixed tokens outside them that look live.
+    ``n_examples`` counts the document's distinct values that at least ``example_owners`` owners or
+    ``example_repositories`` repositories hold, ``n_live`` those of one owner that are no examples.
+    Repositories of different owners are different ones.  A null text has no spans; null is an owner
+    and a repository like any other.
     Repeated rows are scanned each for itself and count once in the statistics.
     """
     work = Workspace(docs.sparkSession, "secrets")
@@ -79,10 +85,11 @@ def scan_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
 
     values = rows.select("_row", "_repo", "_owner", F.explode(F.concat("_assign", "_access", "_hex", "_mixed")).alias("s")).select(
         "_row", "_repo", "_owner", "s.*")
-    holdings = values.groupBy("value", "_owner").agg(F.approx_count_distinct("_repo").alias("_repos"))
+    holdings = values.select("value", "_owner", "_repo").distinct().groupBy("value", "_owner").agg(F.count(F.lit(1)).alias("_repos"))
     owners = holdings.groupBy("value").agg(F.count(F.lit(1)).alias("_owners"), F.sum("_repos").alias("_repos"))
     judged = values.join(owners, "value")
-    live, example = F.col("_owners") == 1, F.col("_owners") >= example_owners
+    example = (F.col("_owners") >= example_owners) | (F.col("_repos") >= example_repositories)
+    live = (F.col("_owners") == 1) & ~example
     added = F.when(live & (F.col("rank") == 3), F.struct("start", "rank", "stop", "value"))
     per_row = judged.groupBy("_row").agg(
         F.count_distinct(F.when(live, F.col("value"))).alias("n_live"),
