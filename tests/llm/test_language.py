@@ -39,3 +39,15 @@ def test_rejected_documents_go(spark, model):
     docs = documents(spark, [(1, "the garden of this house"), (2, None), (3, "12 34"), (4, "ende dieser strasse")])
     kept = language.recognised(docs, model)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == {1, 4}
+
+
+def test_unlearned_languages_are_rejected(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).where("length(text) > 400")
+    texts = {k: [r.text for r in docs.where(f"lang = '{k}'").orderBy("doc_id").collect()] for k in ("en", "de", "fr")}
+    learned = [(t, k) for k in ("en", "de") for t in texts[k][30:]]
+    model = language.fit(*map(list, zip(*learned)))
+    accepted = lambda found: sum(r.accepted for r in language.identify(documents(spark, list(enumerate(found))), model).collect()) / len(found)
+    assert accepted(texts["fr"]) < 0.1
+    assert accepted(texts["en"][:30] + texts["de"][:30]) > 0.95
+    assert accepted([f"{a[:300]} {b[:300]}" for a, b in zip(texts["en"][:30], texts["de"])]) > 0.95
+    assert accepted([w for t in texts["en"][:30] for w in t.split()[:2]]) > 0.95

@@ -3,8 +3,8 @@
 A text is the average of the embeddings of its hashed subwords (runs of 1 to 4 bytes within and at
 the edges of words); a linear layer gives one score per language.  The model is trained in numpy by
 stochastic gradient descent on windows from a bounded sample of labelled texts, then calibrated:
-a temperature makes the scores honest, and texts that score far below everything rightly recognised
-in the held-back part of the sample are rejected.  Texts in several learned languages pass.
+a temperature makes the scores honest, and texts are rejected that hold far more subwords never seen in
+training than the held-back texts of their language do.  Texts in several learned languages pass.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ SAMPLE_PER_LANGUAGE = 1000  # labelled texts per language that training may look
 WINDOWS = (60, 240, 720)  # bytes of the training windows cut from each sampled text
 BUCKETS = 1 << 16
 DIMENSIONS = 16
-REJECT_BELOW = 0.5  # of the lowest score of a rightly recognised text
+HASHES = 1 << 20  # told apart when asking whether a subword was seen; a bucket is 16 of them
+MARGIN, LEAST_EXCESS = 1.5, 2.0  # rejected beyond this times the held-back texts' excess of unseen subwords, and beyond this excess
 
 _LETTER = np.zeros(256, dtype=np.uint8)  # 0: no letter; small letters and bytes of longer characters stay
 _LETTER[97:123] = np.arange(97, 123)
@@ -34,7 +35,7 @@ _LETTER[128:] = np.arange(128, 256)
 
 
 def subwords(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash bucket and text number of every subword, in text order."""
+    """Hash (below HASHES) and text number of every subword."""
     low = _LETTER[data]
     text = np.repeat(np.arange(len(starts) - 1, dtype=np.int32), np.diff(starts))
     keep = low > 0
@@ -50,37 +51,46 @@ def subwords(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarr
             # A separator may stand first or last, not between.
             inside = (low[: len(code)] > 0) | (low[1: len(code) + 1] > 0) if n == 2 else inside[:-1] & (low[n - 2: len(low) - 1] > 0)
         good = inside & (text[: len(code)] == text[n - 1:])
-        found.append(((code[good] * np.uint32(2654435761) + np.uint32(n * 0x9E3779B1 & 0xFFFFFFFF)) >> np.uint32(16)).astype(np.int32))
+        found.append(((code[good] * np.uint32(2654435761) + np.uint32(n * 0x9E3779B1 & 0xFFFFFFFF)) >> np.uint32(12)).astype(np.int32))
         owner.append(text[: len(code)][good])
     return np.concatenate(found or [np.zeros(0, np.int32)]), np.concatenate(owner or [np.zeros(0, np.int32)])
 
 
 @dataclass
 class LanguageModel:
-    """Per-bucket scores (embedding times output layer), bias, temperature and rejection bound."""
+    """Per-bucket scores (embedding times output layer), bias, temperature, and what rejection needs.
+
+    Of n subwords, a text of language k may have ``unseen[k] * n + excess[k] * sqrt(n)`` that training
+    never saw, so that a strange word or two do not reject a short text.
+    """
 
     languages: list[str]
     table: np.ndarray
     bias: np.ndarray
+    seen: np.ndarray
+    unseen: np.ndarray
+    excess: np.ndarray
     temperature: float = 1.0
-    least_score: float = 0.0
 
-    def logits(self, texts: pa.Array) -> np.ndarray:
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Logits, number of subwords (1 at least) and number of unseen ones, for each text."""
         data, starts = text_bytes(texts)
-        bucket, owner = subwords(data, starts)
-        n = len(starts) - 1
-        count = np.maximum(np.bincount(owner, minlength=n), 1)[:, None]
+        found, owner = subwords(data, starts)
+        n, bucket = len(starts) - 1, found // (HASHES // BUCKETS)
+        count = np.maximum(np.bincount(owner, minlength=n), 1)
         sums = [np.bincount(owner, weights=self.table[bucket, k], minlength=n) for k in range(len(self.languages))]
-        return np.stack(sums, axis=1) / count + self.bias
+        return np.stack(sums, axis=1) / count[:, None] + self.bias, count, np.bincount(owner[~self.seen[found]], minlength=n)
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, score and whether the text is accepted, for each text."""
         lettered = np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False))
         if not self.languages:
             return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), dtype=bool)
-        p = _softmax(self.logits(texts) / self.temperature)
+        logits, count, strange = self.read(texts)
+        p = _softmax(logits / self.temperature)
         best, score = p.argmax(axis=1), np.where(lettered, p.max(axis=1), 0.0)
-        return [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered)], score, lettered & (score >= self.least_score)
+        familiar = strange <= self.unseen[best] * count + self.excess[best] * np.sqrt(count)
+        return [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, lettered)], score, lettered & familiar
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -92,7 +102,7 @@ def fit(texts: list[str], labels: list[str], epochs: int = 3, rate: float = 4.0,
     """Train on windows of the given texts; a fifth of the texts is held back for calibration."""
     languages = sorted(set(labels))
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0), np.zeros(HASHES, bool), np.zeros(0), np.zeros(0))
     rng = np.random.default_rng(seed)
     windows, y, held = [], [], []
     for text, label in zip(texts, labels):
@@ -104,9 +114,11 @@ def fit(texts: list[str], labels: list[str], epochs: int = 3, rate: float = 4.0,
             y.append(languages.index(label))
             held.append(aside)
     y, held = np.array(y), np.array(held)
-    bucket, owner = subwords(*text_bytes(pa.array(windows, pa.string())))
+    found, owner = subwords(*text_bytes(pa.array(windows, pa.string())))
+    seen = np.zeros(HASHES, dtype=bool)
+    seen[found[~held[owner]]] = True
     order = np.argsort(owner, kind="stable")
-    bucket, ends = bucket[order], np.searchsorted(owner[order], np.arange(len(windows) + 1))
+    bucket, ends = found[order] // (HASHES // BUCKETS), np.searchsorted(owner[order], np.arange(len(windows) + 1))
     embed = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     out, bias = np.zeros((DIMENSIONS, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     train = np.flatnonzero(~held & (np.diff(ends) > 0))
@@ -130,16 +142,19 @@ def fit(texts: list[str], labels: list[str], epochs: int = 3, rate: float = 4.0,
             out -= step * (hidden.T @ error).astype(np.float32)
             bias -= step * error.sum(axis=0).astype(np.float32)
             np.add.at(embed, bucket[at], -step * len(some) * back[row])
-    model = LanguageModel(languages, embed @ out, bias)
+    # Without a held-back text of a language, nothing is rejected from it.
+    model = LanguageModel(languages, embed @ out, bias, seen, np.ones(len(languages)), np.full(len(languages), LEAST_EXCESS))
     check = np.flatnonzero(held)
     if len(check):
-        x = model.logits(pa.array([windows[i] for i in check], pa.string()))
+        x, count, strange = model.read(pa.array([windows[i] for i in check], pa.string()))
         loss = lambda t: -np.log(_softmax(x / t)[np.arange(len(x)), y[check]] + 1e-12).mean()
         model.temperature = min((0.25, 0.5, 0.75, 1.0, 1.5, 2.0, 3.0), key=loss)
-        p = _softmax(x / model.temperature)
-        right = p.argmax(axis=1) == y[check]
-        if right.any():
-            model.least_score = REJECT_BELOW * float(p.max(axis=1)[right].min())
+        for k in range(len(languages)):
+            right = (y[check] == k) & (x.argmax(axis=1) == k)
+            if right.any():
+                n, new = count[right], strange[right]
+                model.unseen[k] = new.sum() / n.sum()
+                model.excess[k] = max(LEAST_EXCESS, MARGIN * np.quantile((new - model.unseen[k] * n) / np.sqrt(n), 0.99))
     return model
 
 
