@@ -51,3 +51,11 @@ def test_unlearned_languages_are_rejected(spark):
     assert accepted(texts["en"][:30] + texts["de"][:30]) > 0.95
     assert accepted([f"{a[:300]} {b[:300]}" for a, b in zip(texts["en"][:30], texts["de"])]) > 0.95
     assert accepted([w for t in texts["en"][:30] for w in t.split()[:2]]) > 0.95
+
+
+def test_sample_is_bounded_whatever_the_ids(spark, monkeypatch):
+    rows = [(None, f"text {i}", "en") for i in range(900)] + [(5, f"texte {i}", "fr") for i in range(900)] + [(i, "Satz", "de") for i in range(20)]
+    monkeypatch.setattr(language, "fit", lambda texts, labels: (texts, labels))
+    texts, labels = language.fit_sample(documents(spark, rows), per_language=50)
+    assert {k: labels.count(k) for k in set(labels)} == {"en": 50, "fr": 50, "de": 20}
+    assert len(set(texts)) == 101

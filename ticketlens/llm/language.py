@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm.text import pieces, text_bytes
@@ -159,16 +159,22 @@ def fit(texts: list[str], labels: list[str], epochs: int = 3, rate: float = 4.0,
 
 
 def fit_sample(docs: DataFrame, learn: Callable | None = None, per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
-    """Fit on at most about ``per_language`` labelled texts of each language, chosen by hash."""
+    """Fit on at most ``per_language`` labelled texts of each language, chosen by a hash of doc_id and text.
+
+    Rows that repeat both count once.
+    """
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL").select("doc_id", "text", "lang")
     if learn is not None:
         labelled = labelled.where(learn)
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}  # one row per language
     if not counts:
         return fit([], [])
-    rate = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, per_language / n))])
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    rows = labelled.where(draw < rate[F.col("lang")]).select("doc_id", "text", "lang").collect()
+    # Twice as many are drawn first, so that the exact choice sorts few rows.
+    rate = F.create_map(*[F.lit(v) for k, n in counts.items() for v in (k, min(1.0, 2 * per_language / n))])
+    draw = F.pmod("_hash", F.lit(1 << 30)) / (1 << 30)
+    drawn = labelled.withColumn("_hash", F.xxhash64("doc_id", "text")).where(draw < rate[F.col("lang")]).dropDuplicates(["lang", "_hash"])
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("_hash"))
+    rows = drawn.withColumn("_place", place).where(F.col("_place") <= per_language).select("doc_id", "text", "lang").collect()
     rows.sort(key=lambda r: (r.doc_id is None, r.doc_id, r.text))
     return fit([r.text for r in rows], [r.lang for r in rows])
 
