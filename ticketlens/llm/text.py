@@ -111,3 +111,15 @@ def sliding(reduce: np.ufunc, x: np.ndarray, width: int) -> np.ndarray:
         x = reduce(x[: len(x) - step], x[step:])
         have += step
     return x
+
+
+def join_words(letters: np.ndarray, at: np.ndarray, first: np.ndarray, keep: np.ndarray) -> pa.Array:
+    """The kept words of each text, joined by one blank."""
+    length = np.diff(at)[keep]
+    # Every kept word is followed by a blank; the last one of each text is cut off below.
+    out = np.full(length.sum() + len(length), 0x20, dtype=np.uint8)
+    out[np.arange(length.sum()) + np.repeat(np.arange(len(length)), length)] = letters[np.repeat(keep, np.diff(at))]
+    kept_before = np.append(0, np.cumsum(keep))[first]
+    ends = np.append(0, np.cumsum(length + 1))[kept_before].tolist()
+    raw = out.tobytes()
+    return pa.array([raw[a:max(a, b - 1)].decode() for a, b in zip(ends[:-1], ends[1:])], pa.string())
