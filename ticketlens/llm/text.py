@@ -53,7 +53,11 @@ def split_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     The last two have one entry more than there are words or texts.
     """
     data, starts = text_bytes(texts)
-    solid = ~_SPACE[data]
+    return split_runs(data, starts, ~_SPACE[data])
+
+
+def split_runs(data: np.ndarray, starts: np.ndarray, solid: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As ``split_words``, for the runs of bytes that ``solid`` marks."""
     begins = solid.copy()
     begins[1:] &= ~solid[:-1]
     edges = starts[:-1][starts[:-1] < len(data)]
