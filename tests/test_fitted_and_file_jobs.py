@@ -121,3 +121,24 @@ def test_number_with_a_line_break_is_no_number(spark):
 
     rows = spark.createDataFrame([("12\n",), ("12",)], "opportunity string")
     assert [r.opportunity_value for r in reports.coerce_opportunity(rows).collect()] == [None, 12.0]
+
+
+def test_a_missing_column_skips_only_what_needs_it(spark, small):
+    inputs = {name: read_table(spark, small, name) for name in ("segment_profiles", "hour_peaks", "conversion_potential")}
+    _, every = jobs.dashboard_refresh_job(*inputs.values(), out_dir())
+    assert set(every) == {"profile_report", "peak_summary_report", "top_hours_matrix", "recommendation_totals", "ticket_opportunity_by_segment", "kpi_report"}
+    for name in inputs:
+        for column in sorted({c for source, columns in jobs.REPORTS.values() if source == name for c in columns} | {"label"} & set(inputs[name].columns)):
+            status, written = jobs.dashboard_refresh_job(*[t.drop(column) if n == name else t for n, t in inputs.items()], out_dir())
+            using = {report for report, (source, columns) in jobs.REPORTS.items() if source == name and column in columns}
+            sections = {r.section for r in spark.read.parquet(written["kpi_report"]).select("section").distinct().collect()}
+            assert set(written) == set(every) - using
+            assert sections == {"overview", "peaks", "recommendations"} - using
+            assert status[name] == ("lacking" if using else "ok")
+
+
+def test_the_feed_is_read_once(spark, small):
+    """The final plans start from written tables; the feed is read by the job that writes them."""
+    for query in (q.score_opportunities, q.segment_profile):
+        plan = query(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+        assert "loaded_at" not in plan and "purchases.parquet" not in "".join(query(spark, small).inputFiles())

@@ -12,6 +12,7 @@ written to the shared folder once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,43 +157,51 @@ def route_affinity_job(raw: DataFrame, out_path: str, k: int = 20) -> str:
 
 # ------------------------------------------------------------------ dashboard tables
 
-REPORT_INPUTS = {
-    "segment_profiles": ("segment", "customers"),
-    "hour_peaks": ("segment", "hour", "purchases", "hour_rank", "score"),
-    "conversion_potential": ("segment", "gross_tickets", "recommendations", "gain_tickets", "gain_revenue"),
+# Each report table: the input it is built from, and the columns it cannot do without.
+REPORTS = {
+    "profile_report": ("segment_profiles", ("segment",)),
+    "overview": ("segment_profiles", ("segment",)),
+    "peak_summary_report": ("hour_peaks", ("segment", "hour", "purchases", "gmv", "heavy_ratio")),
+    "top_hours_matrix": ("hour_peaks", ("segment", "hour", "hour_rank")),
+    "peaks": ("hour_peaks", ("segment", "hour", "purchases", "gmv", "heavy_ratio", "score")),
+    "recommendation_totals": ("conversion_potential", ("recommendations", "gain_tickets", "gain_revenue")),
+    "ticket_opportunity_by_segment": ("conversion_potential", ("segment", "gross_tickets")),
+    "recommendations": ("conversion_potential", ("recommendations", "gain_tickets", "gain_revenue")),
 }
 
 
 def dashboard_refresh_job(profile: DataFrame | None, peaks: DataFrame | None, conversion: DataFrame | None,
                           out_dir: str) -> tuple[dict[str, str], dict[str, str]]:
-    """Check each input, then write every report table whose inputs passed.
+    """Check each input, then write every report table whose columns are there.
 
-    A missing, empty or incomplete input skips only the reports built from it.
-    Returns (status per input, path per written table); the KPI table holds the
-    sections whose input passed.
+    A missing or empty input skips the reports built from it, and a missing column only those that
+    need it.  Returns (status per input, path per written table).  An input is ``lacking`` if any of
+    its reports is skipped.  The KPI table holds the sections that can be built.
     """
-    status = check_tables(
-        {"segment_profiles": profile, "hour_peaks": peaks, "conversion_potential": conversion}, REPORT_INPUTS
-    )
-    ok = {name: s == "ok" for name, s in status.items()}
+    tables = {"segment_profiles": profile, "hour_peaks": peaks, "conversion_potential": conversion}
+    needed = {name: sorted({c for source, columns in REPORTS.values() if source == name for c in columns}) for name in tables}
+    status = check_tables(tables, {})
+    filled = {name for name, found in status.items() if found == "ok"}
+    status |= {name: "lacking" for name in filled if not set(needed[name]) <= set(tables[name].columns)}
     written: dict[str, str] = {}
 
-    def put(name: str, df: DataFrame) -> None:
-        written[name] = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(written[name])
-
-    if ok["segment_profiles"]:
-        put("profile_report", reports.profile_report(profile))
-    if ok["hour_peaks"]:
-        busiest = reports.busiest_hour(peaks)
-        put("peak_summary_report", reports.peak_summary_report(busiest))
-        put("top_hours_matrix", reports.top_hours_matrix(peaks))
-    if ok["conversion_potential"]:
-        put("recommendation_totals", reports.recommendation_totals(conversion))
-        put("ticket_opportunity_by_segment", reports.ticket_opportunity_by_segment(conversion))
-    kpi = kpi_sections(profile if ok["segment_profiles"] else None, peaks if ok["hour_peaks"] else None,
-                       conversion if ok["conversion_potential"] else None)
-    put("kpi_report", kpi)
+    def ready(report: str) -> bool:
+        source, columns = REPORTS[report]
+        return source in filled and set(columns) <= set(tables[source].columns)
+
+    def put(name: str, build: Callable[[DataFrame], DataFrame]) -> None:
+        if ready(name):
+            written[name] = f"{out_dir}/{name}"
+            build(tables[REPORTS[name][0]]).write.mode("overwrite").parquet(written[name])
+
+    put("profile_report", reports.profile_report)
+    put("peak_summary_report", lambda t: reports.peak_summary_report(reports.busiest_hour(t)))
+    put("top_hours_matrix", reports.top_hours_matrix)
+    put("recommendation_totals", reports.recommendation_totals)
+    put("ticket_opportunity_by_segment", reports.ticket_opportunity_by_segment)
+    written["kpi_report"] = f"{out_dir}/kpi_report"
+    kpi_sections(profile if ready("overview") else None, peaks if ready("peaks") else None,
+                 conversion if ready("recommendations") else None).write.mode("overwrite").parquet(written["kpi_report"])
     return status, written
 
 

@@ -34,8 +34,8 @@ class PurchasePipeline:
     """The shared steps from raw purchases to peak cells, demand and carrier shares.
 
     One clean-purchase plan feeds both the activity pre-aggregate and the
-    carrier shares, so within one action Spark reuses the de-duplicating
-    shuffle for both branches.
+    carrier shares.  A query that uses both gives ``clean`` as a written table,
+    so that the feed is read and de-duplicated once.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str | None, segments: DataFrame | None = None,
@@ -160,7 +160,8 @@ def flag_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    per_customer = customers.per_customer_means(_clean(spark, data_dir, customers.FEATURE_INPUTS))
+    # Means and medians both start from the customers, which are written once.
+    per_customer = session.materialize(customers.per_customer_means(_clean(spark, data_dir, customers.FEATURE_INPUTS)), "customer-means")
     return customers.segment_profile(customers.with_segment(per_customer))
 
 
@@ -202,7 +203,7 @@ def carrier_route_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
-    p = PurchasePipeline(spark, data_dir)
+    p = PurchasePipeline(spark, None, clean=session.materialize(_clean(spark, data_dir, PIPELINE_INPUTS), "clean-purchases"))
     return recommend.score_opportunities(p.demand, p.shares)
 
 
