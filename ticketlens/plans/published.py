@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlens import schemas
 from ticketlens.functions.cleaning import clean_purchases
-from ticketlens.operators import customers, recommend, reports
-from ticketlens.plans import jobs
+from ticketlens.operators import customers, date_ranges, recommend, reports
+from ticketlens.plans import jobs, market_jobs
 from ticketlens.plans.queries import PIPELINE_INPUTS, PurchasePipeline
 from ticketlens.session import materialize, new_run_dir
 from ticketlens.sources.delimited import read_delimited
@@ -118,6 +118,55 @@ def segment_drilldown_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["carriers"])
 
 
+def next_route_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three routes that each customer may buy next."""
+    paths = market_jobs.next_route_job(read_table(spark, data_dir, "purchases"), new_run_dir(spark, "next-routes"))
+    return spark.read.parquet(paths["recommendations"])
+
+
+def next_route_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often such recommendations came true, beside the most popular routes."""
+    paths = market_jobs.next_route_backtest_job(read_table(spark, data_dir, "purchases"), new_run_dir(spark, "next-route-backtest"))
+    return spark.read.parquet(paths["rates"])
+
+
+def separate_return_trips_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round trips that customers bought as two single purchases."""
+    paths = market_jobs.separate_return_trips_job(read_table(spark, data_dir, "purchases"), new_run_dir(spark, "return-trips"))
+    return spark.read.parquet(paths["trips"])
+
+
+def customer_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers still buying by month since their first purchase."""
+    paths = market_jobs.customer_retention_job(read_table(spark, data_dir, "purchases"), new_run_dir(spark, "retention"))
+    return spark.read.parquet(paths["retention"])
+
+
+def route_demand_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily demand per route: the last four known weeks with their test forecast, and the next four."""
+    paths = market_jobs.route_demand_forecast_job(read_table(spark, data_dir, "purchases"), new_run_dir(spark, "forecast"))
+    return spark.read.parquet(paths["test"], paths["next"])
+
+
+def carrier_share_shifts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The largest change in share of every carrier on every route."""
+    paths = market_jobs.carrier_share_shifts_job(read_table(spark, data_dir, "purchases"), new_run_dir(spark, "share-shifts"))
+    return spark.read.parquet(paths["changes"])
+
+
+def customers_by_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers of all ranges of whole months, from the stored summaries alone."""
+    paths = market_jobs.customer_summaries_job(read_table(spark, data_dir, "purchases"), new_run_dir(spark, "customer-summaries"))
+    ranges = date_ranges.month_ranges(spark.read.parquet(paths["days"]))
+    return date_ranges.customers_in_ranges(ranges, spark.read.parquet(*paths.values()))
+
+
+def monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales in total and by channel, route and carrier."""
+    paths = market_jobs.monthly_sales_job(read_table(spark, data_dir, "purchases"), new_run_dir(spark, "monthly-sales"))
+    return spark.read.parquet(paths["sales"])
+
+
 def kpi_report_from_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI table built end to end from raw purchases.
 

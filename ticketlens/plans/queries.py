@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ticketlens import schemas
 from ticketlens.functions.cleaning import clean_purchases
-from ticketlens.operators import affinity, customers, demand, ingest, recommend, reports
+from ticketlens.operators import affinity, customers, demand, ingest, prices, recommend, reports, samples
 from ticketlens.sources import status
 from ticketlens.sources.delimited import parse_report_file
 from ticketlens import session
@@ -266,6 +266,15 @@ def approx_distinct_customers_by_hour(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
+def route_price_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prices.price_sensitivity(_clean(spark, data_dir, prices.PRICE_INPUTS))
+
+
+def weighted_purchase_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = ("customer_id", "purchased_at", "origin", "destination", "carrier", "channel", "tickets", "gmv")
+    return samples.weighted_sample(_clean(spark, data_dir, columns))
+
+
 # ------------------------------------------------------------ feed audits
 
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ticketlens import schemas
 from ticketlens.functions.cleaning import ROUTE_SEPARATOR, hour_of_day, is_valid, rejection_reason, strip_ws
-from ticketlens.operators import ingest
+from ticketlens.operators import ingest, journeys
 from ticketlens.session import table_path
 
 
@@ -82,6 +82,11 @@ def _trimmed(rows: DataFrame) -> DataFrame:
     )
 
 
+def _write_by_date(rows: DataFrame, path: str) -> None:
+    """Write rows in folders by purchase date; a date's rows meet in one task first, or in several if there are many."""
+    rows.hint("rebalance", "purchase_date").write.mode("overwrite").partitionBy("purchase_date").parquet(path)
+
+
 def _each_batch(feed: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint_dir: str, available_now: bool) -> None:
     writer = feed.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(handle)
     if available_now:
@@ -111,7 +116,7 @@ def ingest_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str, available_
         parts = {"clean": checked.where("reason IS NULL"), "quarantine": checked.where("reason IS NOT NULL")}
         for name, rows in parts.items():
             fresh = _trimmed(_new_rows(rows, batch_id, paths[name])).select(*columns[name])
-            fresh.write.mode("overwrite").partitionBy("purchase_date").parquet(f"{paths[name]}/batch={batch_id}")
+            _write_by_date(fresh, f"{paths[name]}/batch={batch_id}")
 
     _each_batch(feed, store, checkpoint_dir, available_now)
     return paths
@@ -129,11 +134,13 @@ def _maintained(feed: DataFrame, keys: list[str], sums: dict[str, F.Column], out
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         valid = batch.where(is_valid()).withColumn("purchase_date", F.to_date("purchased_at"))
-        fresh = _new_rows(valid, batch_id, seen)
-        folder = f"{seen}/batch={batch_id}"
-        fresh.write.mode("overwrite").partitionBy("purchase_date").parquet(folder)
-        rows = _trimmed(batch.sparkSession.read.schema(fresh.schema).parquet(folder)).withColumn("hour", hour_of_day("purchased_at"))
-        rows.groupBy(*keys).agg(*[c.alias(n) for n, c in sums.items()]).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        fresh = _new_rows(valid, batch_id, seen).persist()  # used twice; lost blocks are computed again
+        try:
+            _write_by_date(fresh.select("purchase_id", "purchase_date"), f"{seen}/batch={batch_id}")
+            rows = _trimmed(fresh).withColumn("hour", hour_of_day("purchased_at"))
+            rows.groupBy(*keys).agg(*[c.alias(n) for n, c in sums.items()]).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+        finally:
+            fresh.unpersist()
 
     _each_batch(feed, publish, checkpoint_dir, available_now)
     return out_path
@@ -280,6 +287,16 @@ def segment_hourly_demand_table(spark: SparkSession, out_path: str, quantile: fl
     )
 
 
+def customer_journeys_stream(feed: DataFrame, out_path: str, checkpoint_dir: str, available_now: bool = True) -> str:
+    """Pieces of customer journeys, one for each customer, day and batch, logged as purchases arrive."""
+    return _maintained(feed, journeys.PIECE_KEYS, journeys.piece_figures(), out_path, checkpoint_dir, available_now)
+
+
+def customer_journeys_table(spark: SparkSession, out_path: str) -> DataFrame:
+    """Current journeys.  Pieces are merged on reading, so late purchases lengthen journeys or join two into one."""
+    return journeys.merge_pieces(spark.read.parquet(out_path))
+
+
 def daily_sales_stream(feed: DataFrame, out_path: str, checkpoint_dir: str, lateness: str = "2 days",
                        available_now: bool = True) -> str:
     """Daily sales per route by purchase time; a day closes ``lateness`` after the feed passes it.
@@ -324,6 +341,8 @@ __all__ = [
     "carrier_route_share_stream",
     "customer_features_stream",
     "segment_hourly_demand_stream",
+    "customer_journeys_stream",
+    "customer_journeys_table",
     "daily_sales_stream",
     "current_state",
     "snapshot_state",

@@ -37,6 +37,11 @@ def streaming_segment_hourly_demand(spark: SparkSession, data_dir: str) -> DataF
     )
 
 
+def streaming_customer_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+    stream, run = feed.read_table_feed(spark, data_dir), new_run_dir(spark, "stream")
+    return feed.customer_journeys_table(spark, feed.customer_journeys_stream(stream, f"{run}/out", f"{run}/checkpoints"))
+
+
 def streaming_daily_sales_watermarked(spark: SparkSession, data_dir: str) -> DataFrame:
     stream, run = feed.read_table_feed(spark, data_dir), new_run_dir(spark, "stream")
     return spark.read.parquet(feed.daily_sales_stream(stream, f"{run}/out", f"{run}/checkpoints"))
