@@ -75,6 +75,15 @@ def test_earlier_strings(spark, corpus, hot):
     assert sorted(((r.doc_id, r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found), key=key) == sorted(earlier_bytes(corpus), key=key)
 
 
+def test_different_texts_under_one_id(spark, hot):
+    """Both texts of document 2 lose what document 1 has."""
+    rng = random.Random(12)
+    shared = sentence(rng, 100)[:470]
+    rows = [(1, sentence(rng, 20) + shared), (2, shared + sentence(rng, 30)), (2, sentence(rng, 9) + shared), (None, sentence(rng, 40) + shared[:300]), (None, shared[:200])]
+    found = column_bwt.remove_earlier(documents(spark, rows)).collect()
+    assert sorted((str(r.doc_id), r.n_removed) for r in found) == sorted((str(x[0]), x[2]) for x in earlier_bytes(rows))
+
+
 def test_anchors_with_many_surroundings(spark, corpus, monkeypatch):
     monkeypatch.setattr(column_bwt, "BLOCK_ROWS", 2)  # all but the smallest groups go window by window
     found = column_bwt.remove_earlier(documents(spark, corpus)).collect()

@@ -125,7 +125,9 @@ def _mark_in_order(found: DataFrame) -> DataFrame:
     ordered = Window.partitionBy("_anchor").orderBy("_context", "doc_id", "_at")
     everything = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     before, after = (f("_context").over(ordered).eqNullSafe(F.col("_context")) for f in (F.lag, F.lead))
-    tied = F.lag("doc_id").over(ordered).eqNullSafe(F.col("doc_id")) & F.lag("_at").over(ordered).eqNullSafe(F.col("_at"))
+    # Not later than the first row of its context: texts that share a doc_id may all be later than another document.
+    context = Window.partitionBy("_anchor", "_context").orderBy("doc_id", "_at")
+    tied = F.first("doc_id").over(context).eqNullSafe(F.col("doc_id")) & F.first("_at").over(context).eqNullSafe(F.col("_at"))
     varied = F.first("_context").over(everything) != F.last("_context").over(everything)
     return found.select(
         *KEY, "_at", "_more", "_anchor", (~before).alias("_first"), (before & ~tied).alias("_later"),
