@@ -30,6 +30,17 @@ def test_balanced_shards(spark):
     assert sum(len(s) > 1 for s in shards.values()) <= 1  # only the group larger than a shard is divided
 
 
+def test_large_group_without_ids(spark):
+    """A large group is dealt out evenly also where all its doc_ids are null, or all the same."""
+    rng = random.Random(9)
+    for doc_id in (None, 5):
+        rows = [(10 + i, sentence(rng, 50)) for i in range(3000)] + [(doc_id, "copied text " * 40)] * 3000
+        size = collections.Counter()
+        for r in packing.pack_shards(documents(spark, rows), 24).collect():
+            size[r.shard] += r["size"]
+        assert max(size.values()) < 1.05 * sum(size.values()) / 24 and min(size.values()) > 0.95 * sum(size.values()) / 24
+
+
 def test_odd_rows(spark):
     found = packing.pack_shards(documents(spark, ODD), 4).collect()
     assert len(found) == len(ODD) and {r["size"] for r in found if r.doc_id in (900, 901, 907)} == {8}

@@ -56,6 +56,7 @@ def pack_shards(docs: DataFrame, n_shards: int = 24, n_items: int = 8192) -> Dat
             F.crc32(text.cast("binary")).alias("text_crc32"),
             F.regexp_count(text, F.lit(WORD)).cast("long").alias("_words"),
             F.xxhash64(text).alias("_group"),
+            F.monotonically_increasing_id().alias("_row"),
         ),
         "rows",
     )
@@ -71,7 +72,8 @@ def pack_shards(docs: DataFrame, n_shards: int = 24, n_items: int = 8192) -> Dat
         "doc_id", "size", "text_crc32", "_words",
         F.col("_pieces").isNotNull().alias("_own"),
         F.when(F.col("_pieces").isNull(), F.pmod("_group", F.lit(n_items))).otherwise(F.col("_group")).alias("_item"),
-        F.coalesce(F.pmod(F.xxhash64("doc_id"), "_pieces"), F.lit(0)).alias("_piece"),
+        # By row number, as doc_ids may be null or repeat.
+        F.coalesce(F.pmod(F.xxhash64("_row"), "_pieces"), F.lit(0)).alias("_piece"),
     )
     found = items.groupBy(*ITEM).agg(*measures).orderBy(*ITEM).collect()  # bounded by n_items
     shard = place(np.array([[r._b, r._w, r._n] for r in found], dtype=float).reshape(-1, 3), n_shards)
