@@ -1,5 +1,6 @@
 """Secret scan against the patterns applied by Python, and ownership counts. All credentials are made up."""
 
+import time
 import hashlib
 import random
 import re
@@ -53,3 +54,15 @@ def test_many_repositories_of_one_owner_make_an_example(spark):
     found = secrets.scan_secrets(documents(spark, rows)).collect()
     assert {(r.spans, r.n_live, r.n_examples) for r in found if r.doc_id < 100} == {("", 0, 1)}
     assert {(r.spans, r.n_live, r.n_examples) for r in found if r.doc_id >= 100} == {("owned:4:31", 1, 0)}
+
+
+def test_many_matches_in_one_text(spark):
+    """Made-up hex strings: four times as many in one text take about four times as long."""
+    took = []
+    for n in (8_000, 32_000):
+        docs = documents(spark, [(1, " ".join(f"{i:020x} token=Aa{i:012d}" for i in range(n)))])
+        start = time.perf_counter()
+        row = secrets.scan_secrets(docs).first()
+        took.append(time.perf_counter() - start)
+        assert (row.n_hex, row.n_assign) == (n, n)
+    assert took[1] < 6 * took[0]

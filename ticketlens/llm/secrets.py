@@ -8,10 +8,11 @@ live.  The counts are exact and cover every document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.llm.work import Workspace
+from ticketlens.operators.joins import hot_key_split_join
 
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 # Runs are matched whole, so the least lengths can stand in the patterns of these two.
@@ -25,34 +26,33 @@ MIN_ASSIGNED = 12
 EXAMPLE_OWNERS = 3
 EXAMPLE_REPOSITORIES = 10  # also under one owner
 
-_SPAN = "struct<start:int,rank:int,stop:int,value:string>"
 
+def _matches(text: str, pattern: str, value: int = 0) -> Column:
+    """Matches of a pattern in order: the letters before each one (gap), its own (size), and hash and letters of its value.
 
-def _spans(text: str, pattern: str, rank: int, value: Column | None = None) -> Column:
-    """Matches of a pattern as (start, rank, stop, value), positions in code points.
-
-    The pieces between matches give the positions; texts without a match cost one search.
+    The piece after the last match comes as a gap without a match.  Values are kept as hashes: the stored
+    tables never hold a secret in clear.  Texts without a match cost one search.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    values = found if value is None else value
-    gaps = F.transform(F.split(text, pattern, -1), F.length)
-    lengths = F.transform(found, F.length)
-    steps = F.arrays_zip(gaps.alias("gap"), lengths.alias("len"), values.alias("value"))
-    empty = F.array().cast(f"array<{_SPAN}>")
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-
-    def step(state, x):
-        begin = state["at"] + x["gap"]
-        stop = begin + F.coalesce(x["len"], F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(rank).alias("rank"), stop.alias("stop"), x["value"].alias("value"))
-        return F.struct(stop.alias("at"), F.when(x["len"].isNull(), state["spans"]).otherwise(F.array_append(state["spans"], span)).alias("spans"))
-
-    return F.when(F.col(text).rlike(pattern), F.aggregate(steps, start, step, lambda s: s["spans"])).otherwise(empty)
+    found, values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.regexp_extract_all(text, F.lit(pattern), F.lit(value))
+    parts = F.arrays_zip(
+        F.transform(F.split(text, pattern, -1), F.length).alias("gap"), F.transform(found, F.length).alias("size"),
+        F.transform(values, lambda v: F.xxhash64(v)).alias("value"), F.transform(values, F.length).alias("letters"))
+    return F.when(F.col(text).rlike(pattern), parts)
 
 
 def _listed(spans: Column) -> Column:
     name = lambda s: F.element_at(F.array(*map(F.lit, KINDS)), s["rank"] + 1)
-    return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", name(s), s["start"], s["stop"])), ",")
+    return F.array_join(F.transform(F.sort_array(spans), lambda s: F.concat_ws(":", name(s), s["start"], s["stop"])), ",")
+
+
+def _place_spans(rows: DataFrame) -> DataFrame:
+    """One row per match with its start and stop in code points, from running sums within the text."""
+    matches = rows.select("_row", "_repo", "_owner", F.posexplode("_kinds").alias("rank", "_found")).select(
+        "_row", "_repo", "_owner", "rank", F.posexplode("_found").alias("_number", "m")).where("m.size IS NOT NULL")
+    upto = Window.partitionBy("_row", "rank").orderBy("_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = matches.withColumn("stop", F.sum(F.col("m.gap") + F.col("m.size")).over(upto).cast("int"))
+    return placed.where((F.col("rank") > 0) | (F.col("m.letters") >= MIN_ASSIGNED)).select(
+        "_row", "_repo", "_owner", "rank", (F.col("stop") - F.col("m.size")).alias("start"), "stop", "m.value")
 
 
 def scan_secrets(
@@ -69,38 +69,36 @@ def scan_secrets(
     Repeated rows are scanned each for itself and count once in the statistics.
     """
     work = Workspace(docs.sparkSession, "secrets")
-    assigned = _spans("_text", ASSIGN, 0, F.regexp_extract_all("_text", F.lit(ASSIGN), F.lit(2)))
     read = docs.select(
         F.monotonically_increasing_id().alias("_row"), F.col("doc_id"), F.col(repository).alias("_repo"),
         F.col(owner).alias("_owner"), F.coalesce("text", F.lit("")).alias("_text"))
-    found = read.select(
+    rows = work.save(read.select(
         "_row", "doc_id", "_repo", "_owner",
-        F.filter(assigned, lambda s: F.length(s["value"]) >= MIN_ASSIGNED).alias("_assign"),
-        _spans("_text", ACCESS, 1).alias("_access"),
-        _spans("_text", HEX, 2).alias("_hex"),
-        _spans("_text", MIXED, 3).alias("_mixed"))
-    # Values are kept as hashes: the stored tables never hold a secret in clear.
-    hashed = lambda c: F.transform(c, lambda s: F.struct(s["start"], s["rank"], s["stop"], F.xxhash64(s["value"]).alias("value")))
-    rows = work.save(found.select("_row", "doc_id", "_repo", "_owner", *[hashed(c).alias(c) for c in ("_assign", "_access", "_hex", "_mixed")]), "found")
-
-    values = rows.select("_row", "_repo", "_owner", F.explode(F.concat("_assign", "_access", "_hex", "_mixed")).alias("s")).select(
-        "_row", "_repo", "_owner", "s.*")
-    holdings = values.select("value", "_owner", "_repo").distinct().groupBy("value", "_owner").agg(F.count(F.lit(1)).alias("_repos"))
-    owners = holdings.groupBy("value").agg(F.count(F.lit(1)).alias("_owners"), F.sum("_repos").alias("_repos"))
-    judged = values.join(owners, "value")
+        F.array(_matches("_text", ASSIGN, 2), _matches("_text", ACCESS), _matches("_text", HEX), _matches("_text", MIXED)).alias("_kinds")), "found")
+    spans = work.save(_place_spans(rows), "spans")
+
+    holdings = spans.groupBy("value", "_owner", "_repo").agg(F.count(F.lit(1)).alias("_rows")).groupBy("value", "_owner").agg(
+        F.count(F.lit(1)).alias("_repos"), F.sum("_rows").alias("_rows"))
+    owners = holdings.groupBy("value").agg(F.count(F.lit(1)).alias("_owners"), F.sum("_repos").alias("_repos"), F.sum("_rows").alias("_rows"))
     example = (F.col("_owners") >= example_owners) | (F.col("_repos") >= example_repositories)
     live = (F.col("_owners") == 1) & ~example
-    added = F.when(live & (F.col("rank") == 3), F.struct("start", "rank", "stop", "value"))
-    per_row = judged.groupBy("_row").agg(
-        F.count_distinct(F.when(live, F.col("value"))).alias("n_live"),
-        F.count_distinct(F.when(example, F.col("value"))).alias("n_examples"),
-        F.collect_list(added).alias("_owned"))
-
-    base = F.concat("_assign", "_access", "_hex")
-    outside = F.filter("_owned", lambda o: ~F.exists(base, lambda b: (b["start"] < o["stop"]) & (o["start"] < b["stop"])))
-    return rows.join(per_row, "_row", "left").select(
-        "doc_id",
-        *[F.size(f"_{k}").cast("long").alias(f"n_{k}") for k in KINDS[:3]],
-        F.sha2(_listed(base).cast("binary"), 256).alias("base_sha256"),
-        _listed(F.concat(base, F.coalesce(outside, F.array().cast("array<struct<start:int,rank:int,stop:int,value:bigint>>")))).alias("spans"),
-        F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_examples", F.lit(0)).alias("n_examples"))
+    judged = hot_key_split_join(
+        spans.drop("_repo", "_owner"), owners.select("value", "_rows", example.alias("_example"), live.alias("_live")), "value", "_rows")
+
+    # A mixed token is outside the base spans if those that start before it end by its start, and the others start at its end or later.
+    base = F.col("rank") < 3
+    before = F.max(F.when(base, F.col("stop"))).over(Window.partitionBy("_row").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    after = F.min(F.when(base, F.col("start"))).over(Window.partitionBy("_row").orderBy(F.desc("start")).rowsBetween(Window.unboundedPreceding, -1))
+    outside = F.coalesce(before <= F.col("start"), F.lit(True)) & F.coalesce(after >= F.col("stop"), F.lit(True))
+    span = F.struct("start", "rank", "stop")
+    per_row = judged.withColumn("_outside", outside).groupBy("_row").agg(
+        *[F.count_if(F.col("rank") == rank).alias(f"n_{kind}") for rank, kind in enumerate(KINDS[:3])],
+        F.collect_list(F.when(base, span)).alias("_base"),
+        F.collect_list(F.when(base | (F.col("_live") & F.col("_outside")), span)).alias("_all"),
+        F.size(F.collect_set(F.when(F.col("_live"), F.col("value")))).cast("long").alias("n_live"),
+        F.size(F.collect_set(F.when(F.col("_example"), F.col("value")))).cast("long").alias("n_examples"))
+    listed = per_row.select("_row", *[f"n_{k}" for k in KINDS[:3]], "n_live", "n_examples", _listed(F.col("_base")).alias("_base"), _listed(F.col("_all")).alias("spans"))
+    count = lambda name: F.coalesce(name, F.lit(0)).alias(name)
+    return rows.select("_row", "doc_id").join(listed, "_row", "left").select(
+        "doc_id", *[count(f"n_{k}") for k in KINDS[:3]], F.sha2(F.coalesce("_base", F.lit("")).cast("binary"), 256).alias("base_sha256"),
+        F.coalesce("spans", F.lit("")).alias("spans"), count("n_live"), count("n_examples"))
