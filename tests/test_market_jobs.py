@@ -164,3 +164,29 @@ def test_journeys_do_not_depend_on_batches(spark, small):
     found = feed.customer_journeys_table(spark, out)
     want = journeys.customer_journeys(clean_purchases(read_table(spark, small, "purchases")))
     assert sorted_rows(found) == sorted_rows(want.select(*found.columns))
+
+
+def test_repurchase_likelihood(spark, small, clean):
+    rows = published.repurchase_likelihood_job(spark, small).collect()
+    cutoff = dt.date(2025, 12, 2)
+    days = defaultdict(set)
+    for r in clean.select("customer_id", F.to_date("purchased_at").alias("d")).collect():
+        days[r.customer_id].add(r.d)
+    assert {r.customer_id: r.bought for r in rows} == {
+        c: any(cutoff <= d < dt.date(2026, 1, 1) for d in ds) for c, ds in days.items() if min(ds) < cutoff}
+    assert all(0 <= r.likelihood <= 1 for r in rows)
+    share = sum(r.bought for r in rows) / len(rows)
+    assert sum((r.likelihood - r.bought) ** 2 for r in rows) / len(rows) < 0.95 * share * (1 - share)
+    # Without the purchases from the cutoff on, only ``bought`` changes.
+    early = market_jobs.repurchase_likelihood_job(read_table(spark, small, "purchases").where("purchased_at < '2025-12-02'").orderBy("gmv"), new_run_dir(spark, "early"))
+    assert {r.customer_id: r.likelihood for r in spark.read.parquet(early["tested"]).collect()} == {r.customer_id: r.likelihood for r in rows}
+
+
+def test_segment_migration(spark, small, clean):
+    rows = published.segment_migration_job(spark, small).collect()
+    both = clean.groupBy("customer_id").agg(F.min("purchased_at").alias("a"), F.max("purchased_at").alias("b")).where("a < '2025-01-01' AND b >= '2025-01-01'")
+    assert sum(r.customers for r in rows) == both.count()
+    shares = defaultdict(float)
+    for r in rows:
+        shares[r.from_segment] += r.share
+    assert all(s == pytest.approx(1) for s in shares.values()) and len(shares) > 1

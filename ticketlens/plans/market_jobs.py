@@ -8,11 +8,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.cleaning import clean_purchases
-from ticketlens.operators import date_ranges, forecast, monthly_sales, next_routes, retention, return_trips, share_shifts
+from ticketlens.operators import customers, date_ranges, forecast, monthly_sales, next_routes, repurchase, retention, return_trips, share_shifts
+from ticketlens.operators.segmentation import fit_segments
 from ticketlens.session import materialize
 
 
@@ -80,3 +81,35 @@ def monthly_sales_job(raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Write monthly sales in total and by channel, route and carrier."""
     columns = ("customer_id", "purchased_at", "origin", "destination", "carrier", "channel", "tickets", "gmv")
     return {"sales": _write(monthly_sales.monthly_sales(clean_purchases(raw, columns)), f"{out_dir}/monthly_sales")}
+
+
+def segment_migration_job(raw: DataFrame, out_dir: str, second_year: dt.datetime = dt.datetime(2025, 1, 1)) -> dict[str, str]:
+    """Learn segments before ``second_year``; write each customer's segment before and after it, the model, and the moves between segments.
+
+    The second segment is the one with the nearest centre, in the scaling and with the centres of the first year.
+    """
+    spark = raw.sparkSession
+    clean = materialize(clean_purchases(raw, customers.FEATURE_INPUTS), "clean-purchases")
+    limit = F.lit(second_year).cast("timestamp_ntz")
+    first, second = (customers.customer_features(clean.where(part)) for part in (F.col("purchased_at") < limit, F.col("purchased_at") >= limit))
+    first = materialize(first, "customer-features")
+    model = fit_segments(first)
+    model.save(spark, f"{out_dir}/model")
+    old = model.assign(first).select("customer_id", F.col("segment").alias("from_segment"))
+    new = model.assign(second).select("customer_id", F.col("segment").alias("to_segment"))
+    members = _write(old.join(new, "customer_id"), f"{out_dir}/customers")
+    moves = spark.read.parquet(members).groupBy("from_segment", "to_segment").agg(F.count(F.lit(1)).alias("customers"))
+    share = F.col("customers") / F.sum("customers").over(Window.partitionBy("from_segment"))
+    return {"model": f"{out_dir}/model", "customers": members, "moves": _write(moves.withColumn("share", share), f"{out_dir}/moves")}
+
+
+def repurchase_likelihood_job(raw: DataFrame, out_dir: str, cutoff: dt.date = dt.date(2025, 12, 2)) -> dict[str, str]:
+    """Test the estimate on the 30 days from ``cutoff`` on; write it for the 30 days after the last purchase, and both models."""
+    spark = raw.sparkSession
+    days = materialize(repurchase.customer_days(raw), "customer-days")
+    last = days.agg(F.max("day")).first()[0] or cutoff
+    paths = {}
+    for name, start in {"tested": cutoff, "next": last + dt.timedelta(days=1)}.items():
+        paths[f"{name}_model"] = _write(repurchase.learn(days, start), f"{out_dir}/{name}_model")
+        paths[name] = _write(repurchase.likelihoods(days, spark.read.parquet(paths[f"{name}_model"]), start), f"{out_dir}/{name}")
+    return paths

@@ -167,6 +167,18 @@ def monthly_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["sales"])
 
 
+def segment_migration_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How customers moved between the segments learned on the first year."""
+    paths = market_jobs.segment_migration_job(read_table(spark, data_dir, "purchases"), new_run_dir(spark, "segment-migration"))
+    return spark.read.parquet(paths["moves"])
+
+
+def repurchase_likelihood_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's likelihood to buy in the last 30 days, and whether they did."""
+    paths = market_jobs.repurchase_likelihood_job(read_table(spark, data_dir, "purchases"), new_run_dir(spark, "repurchase"))
+    return spark.read.parquet(paths["tested"])
+
+
 def kpi_report_from_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The KPI table built end to end from raw purchases.
 
