@@ -1,6 +1,7 @@
 """Language identification: accuracy on documents that were not learned from."""
 
 import os
+import tracemalloc
 
 import pytest
 
@@ -59,3 +60,12 @@ def test_sample_is_bounded_whatever_the_ids(spark, monkeypatch):
     texts, labels = language.fit_sample(documents(spark, rows), per_language=50)
     assert {k: labels.count(k) for k in set(labels)} == {"en": 50, "fr": 50, "de": 20}
     assert len(set(texts)) == 101
+
+
+def test_training_holds_little_besides_the_texts():
+    texts = [" ".join(f"word{i * j % 997}" for j in range(1, 150)) for i in range(2000)]  # made up
+    tracemalloc.start()
+    language.fit(texts, ["en", "de"] * 1000, epochs=0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 90e6

@@ -23,6 +23,7 @@ from ticketlens.llm.text import pieces, text_bytes
 UNKNOWN = "und"
 SAMPLE_PER_LANGUAGE = 1000  # labelled texts per language that training may look at
 WINDOWS = (60, 240, 720)  # bytes of the training windows cut from each sampled text
+WINDOWS_AT_ONCE = 256  # read at once in training; of the others only two bytes for each subword are held
 BUCKETS = 1 << 16
 DIMENSIONS = 16
 HASHES = 1 << 20  # told apart when asking whether a subword was seen; a bucket is 16 of them
@@ -114,11 +115,16 @@ def fit(texts: list[str], labels: list[str], epochs: int = 3, rate: float = 4.0,
             y.append(languages.index(label))
             held.append(aside)
     y, held = np.array(y), np.array(held)
-    found, owner = subwords(*text_bytes(pa.array(windows, pa.string())))
-    seen = np.zeros(HASHES, dtype=bool)
-    seen[found[~held[owner]]] = True
-    order = np.argsort(owner, kind="stable")
-    bucket, ends = found[order] // (HASHES // BUCKETS), np.searchsorted(owner[order], np.arange(len(windows) + 1))
+    seen, buckets, lengths = np.zeros(HASHES, dtype=bool), [], []
+    for start in range(0, len(windows), WINDOWS_AT_ONCE):
+        n = min(WINDOWS_AT_ONCE, len(windows) - start)
+        # One window more is read, as the next one's first letter decides whether a separator at the end counts.
+        found, owner = subwords(*text_bytes(pa.array(windows[start: start + n + 1], pa.string())))
+        found, owner = found[owner < n], owner[owner < n]
+        seen[found[~held[start + owner]]] = True
+        buckets.append((found[np.argsort(owner, kind="stable")] // (HASHES // BUCKETS)).astype(np.uint16))
+        lengths.append(np.bincount(owner, minlength=n))
+    bucket, ends = np.concatenate(buckets), np.append(0, np.cumsum(np.concatenate(lengths)))
     embed = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
     out, bias = np.zeros((DIMENSIONS, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     train = np.flatnonzero(~held & (np.diff(ends) > 0))
