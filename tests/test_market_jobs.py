@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticketlens.functions.cleaning import clean_purchases
-from ticketlens.operators import date_ranges, forecast, journeys, monthly_sales, next_routes, prices, retention, return_trips, samples, share_shifts
+from ticketlens.operators import date_ranges, forecast, journeys, monthly_sales, next_routes, prices, repurchase, retention, return_trips, samples, share_shifts
 from ticketlens.plans import market_jobs, published, queries as q
-from ticketlens.session import new_run_dir
+from ticketlens.session import materialize, new_run_dir
 from ticketlens.sources.tables import read_table
 from ticketlens.streaming import feed, queries as streaming
 
@@ -182,6 +182,15 @@ def test_repurchase_likelihood(spark, small, clean):
     assert {r.customer_id: r.likelihood for r in spark.read.parquet(early["tested"]).collect()} == {r.customer_id: r.likelihood for r in rows}
 
 
+def test_positions_move_no_data(spark):
+    """All cutoffs are read from each customer's own row."""
+    rows = [purchase(n, 1, 9, "A", "B", "X", 1, 10, day=day) for n, day in enumerate([0, 0, 10, 100])] + [purchase(9, 2, 9, "A", "B", "X", 1, 10, day=95)]
+    customers = materialize(repurchase.customer_days(frame(spark, rows)), "customer-days")
+    found = repurchase.positions(customers, [dt.date(2024, 3, 4) + dt.timedelta(days=n) for n in (50, 90)])
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r)[1:] for r in found.collect()} == {(1, 5, 1, 5, False), (1, 6, 1, 6, True)}
+
+
 def test_segment_migration(spark, small, clean):
     rows = published.segment_migration_job(spark, small).collect()
     both = clean.groupBy("customer_id").agg(F.min("purchased_at").alias("a"), F.max("purchased_at").alias("b")).where("a < '2025-01-01' AND b >= '2025-01-01'")

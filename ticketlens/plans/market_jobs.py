@@ -107,7 +107,7 @@ def repurchase_likelihood_job(raw: DataFrame, out_dir: str, cutoff: dt.date = dt
     """Test the estimate on the 30 days from ``cutoff`` on; write it for the 30 days after the last purchase, and both models."""
     spark = raw.sparkSession
     days = materialize(repurchase.customer_days(raw), "customer-days")
-    last = days.agg(F.max("day")).first()[0] or cutoff
+    last = days.agg(F.max(F.array_max("days"))).first()[0] or cutoff
     paths = {}
     for name, start in {"tested": cutoff, "next": last + dt.timedelta(days=1)}.items():
         paths[f"{name}_model"] = _write(repurchase.learn(days, start), f"{out_dir}/{name}_model")
