@@ -191,6 +191,50 @@ def test_positions_move_no_data(spark):
     assert {tuple(r)[1:] for r in found.collect()} == {(1, 5, 1, 5, False), (1, 6, 1, 6, True)}
 
 
+def next_routes_by_hand(bought):
+    """(customer, rank, route, bought route, association) from each customer's set of routes, by comparing all with all."""
+    buyers = defaultdict(set)
+    for customer, routes in bought.items():
+        for route in routes:
+            buyers[route].add(customer)
+    found = set()
+    for customer, routes in bought.items():
+        best = {}
+        for s in buyers.keys() - routes:
+            shares = [(-len(buyers[r] & buyers[s]) / len(buyers[r]), r) for r in routes if buyers[r] & buyers[s]]
+            if shares:
+                best[s] = min(shares)
+        for rank, (less, s, r) in enumerate(sorted((less, s, r) for s, (less, r) in best.items())[:3], 1):
+            found.add((customer, rank, s, r, -less))
+    return found
+
+
+def test_next_routes_of_active_accounts(spark):
+    """Accounts with more routes than the short lists hold, beside many small ones and one that shares no route."""
+    rng = random.Random(3)
+    cities = [f"{a}{b}" for a in "ABCDEFGHIJ" for b in "xyzw"]
+    bought = {c: {f"M -> {city}" for city in rng.sample(cities, n)} for c, n in enumerate([next_routes.NEAR + 5, 38, 40, 31, 30, 29] + [1, 2, 2, 3, 5] * 16)}
+    bought[999] = {"alone -> here"}
+    rows = [purchase(n, c, 9, *route.split(" -> "), "X", 1, 10) for n, (c, route) in enumerate((c, r) for c, routes in bought.items() for r in sorted(routes))]
+    paths = market_jobs.next_route_job(frame(spark, rows + rows[:50]), new_run_dir(spark, "next-routes"))
+    assert {tuple(r) for r in spark.read.parquet(paths["recommendations"]).collect()} == next_routes_by_hand(bought)
+    related = spark.read.parquet(paths["associations"]).where("bought_route = 'M -> Ax'").orderBy("place").collect()
+    assert [r.place for r in related] == [*range(1, len(related) + 1)]
+    assert [(-r.association, r.route) for r in related] == sorted((-r.association, r.route) for r in related)
+
+
+def test_next_routes_move_customers_once(spark, small):
+    """Customers served by the short lists are dealt to tasks once, as one row each; what is found for them is not moved."""
+    raw = read_table(spark, small, "purchases")
+    numbers = materialize(next_routes.route_numbers(raw), "route-numbers")
+    customers = materialize(next_routes.customer_routes(raw, numbers), "customer-routes")
+    assert customers.count() == customers.select("customer_id").distinct().count()
+    related = materialize(next_routes.related_routes(customers), "related-routes")
+    plan = next_routes.next_routes(customers, related)._jdf.queryExecution().executedPlan().toString()
+    short_lists = [line for line in plan.splitlines() if line.startswith("   :")]  # the first part of the union
+    assert sum("Exchange hashpartitioning(" in line for line in short_lists) == 1
+
+
 def test_segment_migration(spark, small, clean):
     rows = published.segment_migration_job(spark, small).collect()
     both = clean.groupBy("customer_id").agg(F.min("purchased_at").alias("a"), F.max("purchased_at").alias("b")).where("a < '2025-01-01' AND b >= '2025-01-01'")

@@ -1,97 +1,139 @@
 """Routes to recommend next: what other buyers of a customer's routes also bought.
 
-Everything works on distinct (customer, route) pairs.  Their number per customer is small for all but a
-few very active accounts, and a route list never grows beyond the routes there are.
+Each customer is one row with the list of different routes they bought, as route numbers.  A list never
+grows beyond the routes there are.  Related routes are lists too, one for each route, so comparing them
+with what a customer bought moves no data.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlens.functions.cleaning import CLEAN_PURCHASES_SQL, ROUTE_SEPARATOR, is_valid, strip_ws
 
 N_ROUTES = 3
+NEAR = 32  # related routes of each route that are kept at hand; customers of more routes search the whole lists
 
 
-def bought_routes(raw: DataFrame, *more: F.Column) -> DataFrame:
-    """Distinct (customer_id, route) of valid purchases, with further columns if given.
+def _route() -> Column:
+    return F.concat(strip_ws("origin"), F.lit(ROUTE_SEPARATOR), strip_ws("destination")).alias("route")
 
-    Repeated deliveries vanish in the distinct rows, so the feed needs no de-duplication by purchase.
+
+def route_numbers(raw: DataFrame) -> DataFrame:
+    """(number, route) of the different routes in valid purchases, numbered from 1 by name: numbers sort as names do."""
+    everything = Window.partitionBy().orderBy("route")  # one row for each route
+    return raw.where(is_valid()).select(_route()).distinct().select(F.row_number().over(everything).alias("number"), "route")
+
+
+def customer_routes(raw: DataFrame, numbers: DataFrame) -> DataFrame:
+    """(customer_id, routes): the numbers of the different routes in each customer's valid purchases, ascending.
+
+    Repeated deliveries vanish in the distinct routes, so the feed needs no de-duplication by purchase.
     """
-    route = F.concat(strip_ws("origin"), F.lit(ROUTE_SEPARATOR), strip_ws("destination")).alias("route")
-    return raw.where(is_valid()).select("customer_id", route, *more).distinct()
+    bought = raw.where(is_valid()).select("customer_id", _route()).join(F.broadcast(numbers), "route")
+    return bought.groupBy("customer_id").agg(F.sort_array(F.collect_set("number")).alias("routes"))
 
 
-def route_associations(bought: DataFrame) -> DataFrame:
-    """For every two routes with common customers, in both directions: the share of the first one's customers who bought both.
+def with_names(found: DataFrame, numbers: DataFrame, *columns: str) -> DataFrame:
+    """``found`` with route names instead of numbers in ``columns``."""
+    for column in columns:
+        names = F.broadcast(numbers.select(F.col("number").alias(column), F.col("route").alias("_name")))
+        found = found.join(names, column).withColumn(column, F.col("_name")).drop("_name")
+    return found
 
-    ``place`` counts the related routes of a route from 1, the closest first; ties by name.
+
+def related_routes(customers: DataFrame) -> DataFrame:
+    """(bought_route, related, association): for each route those with common customers, the closest first, ties by name.
+
+    ``association`` lists the share of the route's customers who also bought the related one.
     """
-    a, b = bought.alias("a"), bought.alias("b")
-    pairs = (
-        a.join(b, F.col("a.customer_id") == F.col("b.customer_id")).where(F.col("a.route") < F.col("b.route"))
-        .groupBy(F.col("a.route").alias("one"), F.col("b.route").alias("other")).agg(F.count(F.lit(1)).alias("both"))
+    bought = customers.select("routes", F.posexplode("routes").alias("before", "one"))
+    pairs = (  # each route also with itself, which counts its customers
+        bought.select("one", F.explode(F.slice("routes", F.col("before") + 1, F.size("routes"))).alias("other"))
+        .groupBy("one", "other").agg(F.count(F.lit(1)).alias("both"))
     )
     directed = pairs.select("both", F.explode(F.array(
         F.struct(F.col("one").alias("bought_route"), F.col("other").alias("route")),
         F.struct(F.col("other").alias("bought_route"), F.col("one").alias("route")))).alias("p")).select("p.*", "both")
-    reach = bought.groupBy(F.col("route").alias("bought_route")).agg(F.count(F.lit(1)).alias("customers"))
-    place = F.row_number().over(Window.partitionBy("bought_route").orderBy(F.desc("association"), "route"))
-    return directed.join(reach, "bought_route").select(
-        "bought_route", "route", (F.col("both") / F.col("customers")).alias("association")).withColumn("place", place)
+    lists = directed.groupBy("bought_route").agg(
+        F.max("both").alias("customers"), F.sort_array(F.collect_list(F.struct((-F.col("both")).alias("less"), "route"))).alias("found"))
+    others = lists.withColumn("found", F.filter("found", lambda r: r["route"] != F.col("bought_route")))
+    return others.select(
+        "bought_route", F.col("found.route").alias("related"), F.transform("found.less", lambda less: -less / F.col("customers")).alias("association"))
+
 
+def route_associations(related: DataFrame, numbers: DataFrame) -> DataFrame:
+    """The related routes by name, one row each; ``place`` counts those of a route from 1."""
+    rows = related.select("bought_route", F.posexplode(F.arrays_zip("related", "association")).alias("before", "r"))
+    return with_names(rows.select("bought_route", F.col("r.related").alias("route"), "r.association", (F.col("before") + 1).alias("place")), numbers, "bought_route", "route")
 
-def next_routes(bought: DataFrame, associations: DataFrame, k: int = N_ROUTES) -> DataFrame:
+
+def next_routes(customers: DataFrame, related: DataFrame, k: int = N_ROUTES) -> DataFrame:
     """Per customer the ``k`` unbought routes with the highest association to a route they bought.
 
     A customer of R routes finds them within the first R + k - 1 related routes of each: at most
-    R - 1 of those were bought already.  So only these are looked up, by route and place, which
-    also spreads the buyers of a popular route over many keys.
+    R - 1 of those were bought already.  So short lists, which every task can hold, serve all but
+    very active accounts.
     """
-    routes = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    looked_up = bought.join(routes, "customer_id").select(
-        "customer_id", F.col("route").alias("bought_route"), F.explode(F.sequence(F.lit(1), (F.col("n") + (k - 1)).cast("int"))).alias("place"))
-    related = looked_up.join(associations, ["bought_route", "place"]).select("customer_id", "route", "association", "bought_route")
-    candidates = related.join(bought, ["customer_id", "route"], "left_anti")
-    closest = candidates.groupBy("customer_id", "route").agg(F.min(F.struct((-F.col("association")).alias("less"), "bought_route")).alias("best"))
-    return _first(closest.select("customer_id", "route", F.col("best.bought_route"), (-F.col("best.less")).alias("association")), k, F.desc("association")).select(
-        "customer_id", "route_rank", "route", "bought_route", "association")
-
-
-def popular_routes(bought: DataFrame, everyone: DataFrame, k: int = N_ROUTES) -> DataFrame:
-    """Per customer in ``bought`` the ``k`` unbought routes with the most customers among ``everyone``; ties by name."""
+    few = F.size("routes") + (k - 1) <= NEAR
+    near = related.select("bought_route", *[F.slice(c, 1, NEAR).alias(c) for c in ("related", "association")])
+    return _closest(customers.where(few), F.broadcast(near), k).unionByName(_closest(customers.where(~few), related, k))
+
+
+def _closest(customers: DataFrame, related: DataFrame, k: int) -> DataFrame:
+    """The recommendations from the first ``k`` unbought routes in each list: any later one has ``k`` better ones before it.
+
+    Customers are dealt to tasks while they are one short row each.  With lists that every task holds, what is found stays there.
+    """
+    partitions = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bought = customers.repartition(partitions, "customer_id").select("customer_id", "routes", F.explode("routes").alias("bought_route"))
+    association = lambda route: F.element_at("association", F.array_position("related", route).cast("int"))
+    offers = F.transform(F.slice(F.array_except("related", "routes"), 1, k), lambda route: F.struct(
+        (-association(route)).alias("less"), route.alias("route"), F.col("bought_route").alias("bought_route")))
+    found = bought.join(related, "bought_route").select("customer_id", offers.alias("offers")).groupBy("customer_id").agg(
+        F.sort_array(F.flatten(F.collect_list("offers"))).alias("offers"))
+    ranked = found.select("customer_id", "offers", F.posexplode(F.slice(F.array_distinct("offers.route"), 1, k)).alias("before", "route"))
+    best = F.element_at("offers", F.array_position("offers.route", F.col("route")).cast("int"))
+    return ranked.withColumn("best", best).select(
+        "customer_id", (F.col("before") + 1).alias("route_rank"), "route", "best.bought_route", (-F.col("best.less")).alias("association"))
+
+
+def popular_routes(customers: DataFrame, everyone: DataFrame, k: int = N_ROUTES) -> DataFrame:
+    """Per customer in ``customers`` the ``k`` unbought routes with the most customers among ``everyone``; ties by name."""
     everything = Window.partitionBy().orderBy(F.desc("customers"), "route")  # one row for each route
-    ranked = everyone.groupBy("route").agg(F.count(F.lit(1)).alias("customers")).withColumn("place", F.row_number().over(everything))
-    routes = bought.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n"))
-    looked_up = routes.select("customer_id", F.explode(F.sequence(F.lit(1), (F.col("n") + k).cast("int"))).alias("place"))
-    candidates = looked_up.join(ranked, "place").join(bought, ["customer_id", "route"], "left_anti")
-    return _first(candidates, k, F.asc("place")).select("customer_id", "route_rank", "route")
+    reach = everyone.select(F.explode("routes").alias("route")).groupBy("route").agg(F.count(F.lit(1)).alias("customers"))
+    ranked = reach.select("route", F.row_number().over(everything).alias("place"))
+    looked_up = customers.select("customer_id", "routes", F.explode(F.sequence(F.lit(1), F.size("routes") + k)).alias("place"))
+    candidates = looked_up.join(F.broadcast(ranked), "place").where(~F.array_contains("routes", F.col("route"))).select("customer_id", "route", "place")
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
+    return candidates.withColumn("route_rank", rank).where(F.col("route_rank") <= k).select("customer_id", "route_rank", "route")
+
 
+def counted_customers(before: DataFrame, after: DataFrame) -> DataFrame:
+    """(customer_id, routes, new) of every customer who later bought a route that was new to them.
 
-def _first(candidates: DataFrame, k: int, order: F.Column) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(order, "route"))
-    return candidates.withColumn("route_rank", rank).where(F.col("route_rank") <= k)
+    ``before`` and ``after`` hold the routes bought up to the cutoff and from then on.
+    """
+    later = after.select("customer_id", F.col("routes").alias("later"))
+    return before.join(later, "customer_id").select("customer_id", "routes", F.array_except("later", "routes").alias("new")).where(F.size("new") > 0)
 
 
-def backtest_hits(before: DataFrame, after: DataFrame, associations: DataFrame) -> DataFrame:
-    """(method, customer_id, routes, hit) of every customer who later bought a route that was new to them.
+def backtest_hits(counted: DataFrame, before: DataFrame, related: DataFrame, numbers: DataFrame) -> DataFrame:
+    """(method, customer_id, routes, hit) of every counted customer.
 
-    ``before`` and ``after`` hold the routes bought up to the cutoff and from then on.  ``hit`` says
-    whether a recommended route is among the later ones; without recommendations it is false.
+    ``hit`` says whether a recommended route is among the new ones; without recommendations it is false.
     """
-    new = after.join(before.select("customer_id").distinct(), "customer_id").join(before, ["customer_id", "route"], "left_anti")
-    counted = new.select("customer_id").distinct()
-    own = before.join(counted, "customer_id")  # recommendations are only needed for these
-    methods = {"association": next_routes(own, associations), "popularity": popular_routes(own, before)}
+    own = counted.select("customer_id", "routes")  # recommendations are only needed for these
+    methods = {"association": next_routes(own, related), "popularity": popular_routes(own, before)}
     parts = []
     for method, found in methods.items():
-        hits = found.select("customer_id", "route").join(new.withColumn("hit", F.lit(True)), ["customer_id", "route"], "left")
-        per_customer = hits.groupBy("customer_id").agg(F.sort_array(F.collect_list("route")).alias("routes"), F.max("hit").alias("hit"))
-        parts.append(counted.join(per_customer, "customer_id", "left").select(
-            F.lit(method).alias("method"), "customer_id", "routes", F.coalesce("hit", F.lit(False)).alias("hit")))
+        named = with_names(found.select("customer_id", "route", F.col("route").alias("number")), numbers, "route")
+        per_customer = named.groupBy("customer_id").agg(F.sort_array(F.collect_list("route")).alias("routes"), F.collect_list("number").alias("numbers"))
+        parts.append(counted.select("customer_id", "new").join(per_customer, "customer_id", "left").select(
+            F.lit(method).alias("method"), "customer_id", "routes", F.coalesce(F.arrays_overlap("numbers", "new"), F.lit(False)).alias("hit")))
     return parts[0].unionByName(parts[1])
 
 

@@ -24,19 +24,25 @@ def _write(df: DataFrame, path: str) -> str:
 
 def next_route_job(raw: DataFrame, out_dir: str, k: int = next_routes.N_ROUTES) -> dict[str, str]:
     """Write up to ``k`` recommended routes of each customer, and the route associations behind them."""
-    bought = materialize(next_routes.bought_routes(raw), "bought-routes")
-    paths = {"associations": _write(next_routes.route_associations(bought), f"{out_dir}/route_associations")}
-    associations = raw.sparkSession.read.parquet(paths["associations"])
-    return paths | {"recommendations": _write(next_routes.next_routes(bought, associations, k), f"{out_dir}/next_routes")}
+    numbers = materialize(next_routes.route_numbers(raw), "route-numbers")
+    customers = materialize(next_routes.customer_routes(raw, numbers), "customer-routes")
+    related = materialize(next_routes.related_routes(customers), "related-routes")
+    found = next_routes.with_names(next_routes.next_routes(customers, related, k), numbers, "route", "bought_route")
+    return {
+        "associations": _write(next_routes.route_associations(related, numbers), f"{out_dir}/route_associations"),
+        "recommendations": _write(found.select("customer_id", "route_rank", "route", "bought_route", "association"), f"{out_dir}/next_routes"),
+    }
 
 
 def next_route_backtest_job(raw: DataFrame, out_dir: str, cutoff: dt.datetime = next_routes.BACKTEST_CUTOFF) -> dict[str, str]:
     """Recommend from purchases before ``cutoff`` alone; write who then bought a recommended route, and the hit rates."""
-    old = (F.col("purchased_at") < F.lit(cutoff).cast("timestamp_ntz")).alias("old")
-    bought = materialize(next_routes.bought_routes(raw, old), "bought-routes")
-    before, after = bought.where("old").drop("old"), bought.where("NOT old").drop("old")
-    associations = materialize(next_routes.route_associations(before), "route-associations")
-    hits = _write(next_routes.backtest_hits(before, after, associations), f"{out_dir}/hits")
+    limit = F.lit(cutoff).cast("timestamp_ntz")
+    numbers = materialize(next_routes.route_numbers(raw), "route-numbers")
+    before, after = (
+        materialize(next_routes.customer_routes(raw.where(part), numbers), "customer-routes") for part in (F.col("purchased_at") < limit, F.col("purchased_at") >= limit))
+    related = materialize(next_routes.related_routes(before), "related-routes")
+    counted = materialize(next_routes.counted_customers(before, after), "counted-customers")
+    hits = _write(next_routes.backtest_hits(counted, before, related, numbers), f"{out_dir}/hits")
     rates = _write(next_routes.hit_rates(raw.sparkSession.read.parquet(hits)), f"{out_dir}/hit_rates")
     return {"hits": hits, "rates": rates}
 
