@@ -7,10 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ticketlens import schemas
+from ticketlens.functions.cleaning import clean_purchases
+from ticketlens.operators import journeys
 from ticketlens.plans import queries as q
 from ticketlens.session import new_run_dir
 from ticketlens.streaming import feed, queries as streaming
 
+from tests.purchase_rows import frame, purchase
+
 FILES = 6
 
 
@@ -48,6 +52,40 @@ def test_stream_over_the_stored_table_equals_batch(spark, stream, batch):
     assert rows(got) == rows(want)
 
 
+def test_each_arriving_file_is_read_once(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    run = new_run_dir(spark, "once")
+    write_feed(data, f"{run}/all")
+    arriving = feed.read_feed(spark, f"{run}/all/*", max_files_per_trigger=1)
+    feed.customer_journeys_stream(arriving, f"{run}/out", f"{run}/checkpoints", available_now=False)
+    (query,) = spark.streams.active
+    try:
+        query.processAllAvailable()
+        read = sum(p.numInputRows for p in query.recentProgress)
+    finally:
+        query.stop()
+    assert read == pq.read_metadata(os.path.join(data, "purchases.parquet")).num_rows
+
+
+def test_odd_and_repeated_rows_over_several_files(spark):
+    # Made-up purchases: repeated in one file and in a later one, without a time, invalid, and a file without rows.
+    untimed = purchase(4, 2, 9, "A", "B", "Y", 1, 80)
+    untimed = (*untimed[:2], None, *untimed[3:])
+    first = [purchase(1, 1, 9, " A", "B ", "X", 2, 100), purchase(1, 1, 9, " A", "B ", "X", 2, 100),
+             purchase(2, 1, 9, "A", "B", None, 1, 60), purchase(3, None, 9, "A", "B", "X", 1, 60), untimed]
+    later = [first[0], untimed, purchase(5, 1, 9, "B", "A", "X", 1, 50, None, day=6), purchase(6, 1, 9, " ", "A", "X", 1, 50),
+             purchase(7, 1, 9, "B", "A", "X", 1, 50, day=20)]
+    run = new_run_dir(spark, "odd")
+    for i, part in enumerate([first, [], later, later]):
+        frame(spark, part).coalesce(1).write.parquet(f"{run}/all/chunk={i}")
+    arriving = feed.read_feed(spark, f"{run}/all/*", max_files_per_trigger=1)
+    got = feed.customer_journeys_table(spark, feed.customer_journeys_stream(arriving, f"{run}/out", f"{run}/checkpoints"))
+    key = lambda r: (r[0], str(r[1]))
+    want = journeys.customer_journeys(clean_purchases(frame(spark, first + later))).select(*got.columns)
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(map(tuple, want.collect()), key=key)
+    assert got.count() == 3
+
+
 def test_old_backfill_arrives_in_full(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
     run = new_run_dir(spark, "backfill")

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from ticketlens.functions.cleaning import CLEAN_PURCHASES_SQL
 
+# Raw columns the journeys read.
+JOURNEY_INPUTS = ("customer_id", "purchased_at", "origin", "destination", "tickets", "gmv")
+
 PIECE_KEYS = ["customer_id", "purchase_date"]
 
 

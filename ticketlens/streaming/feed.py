@@ -10,7 +10,7 @@ and ``snapshot_state`` bounds that read by writing the totals so far once.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -61,16 +61,21 @@ def _stored(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _new_rows(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """One row for each purchase of the batch that no other batch stored under ``path``."""
-    rows = batch.dropDuplicates(["purchase_id"])
-    before = _stored(batch.sparkSession, path)
+def _stored_on_dates(rows: DataFrame, batch_id: int, path: str) -> DataFrame | None:
+    """The ids that other batches stored under ``path`` on the purchase dates of ``rows``, if anything is stored."""
+    before = _stored(rows.sparkSession, path)
     if before is None:
-        return rows
+        return None
     dates = [r[0] for r in rows.select("purchase_date").distinct().collect()]  # one for each day at most
     known = F.col("purchase_date").isin([d for d in dates if d is not None])
-    same_dates = before.where((F.col("batch") != batch_id) & (known | F.col("purchase_date").isNull()))
-    return rows.join(same_dates.select("purchase_id").distinct(), "purchase_id", "left_anti")
+    return before.where((F.col("batch") != batch_id) & (known | F.col("purchase_date").isNull())).select("purchase_id")
+
+
+def _new_rows(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """One row for each purchase of the batch that no other batch stored under ``path``."""
+    rows = batch.dropDuplicates(["purchase_id"])
+    stored = _stored_on_dates(rows, batch_id, path)
+    return rows if stored is None else rows.join(stored.distinct(), "purchase_id", "left_anti")
 
 
 def _trimmed(rows: DataFrame) -> DataFrame:
@@ -125,24 +130,35 @@ def ingest_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str, available_
 SEEN_SUFFIX = "_seen"
 
 
-def _maintained(feed: DataFrame, keys: list[str], sums: dict[str, F.Column], out_path: str, checkpoint_dir: str, available_now: bool) -> str:
+def _maintained(feed: DataFrame, keys: list[str], sums: dict[str, F.Column], out_path: str, checkpoint_dir: str, available_now: bool,
+                columns: Iterable[str] | None = None) -> str:
     """Log the sums of each micro-batch's new valid purchases as ``<out_path>/batch=<id>``.
 
-    The purchases counted so far are kept by id and date beside the log.
+    The purchases counted so far are kept by id and date beside the log.  ``columns`` names the raw columns
+    that keys and sums need, so that no others are read, shuffled and kept; by default all are.
     """
     seen = f"{out_path}{SEEN_SUFFIX}"
+    valid = feed.where(is_valid()).withColumn("purchase_date", F.to_date("purchased_at"))
+    if columns is not None:
+        valid = valid.select("purchase_id", "purchase_date", *columns)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        valid = batch.where(is_valid()).withColumn("purchase_date", F.to_date("purchased_at"))
-        fresh = _new_rows(valid, batch_id, seen).persist()  # used twice; lost blocks are computed again
+        rows = batch.dropDuplicates(["purchase_id"]).persist()  # the batch is read once; lost blocks are computed again
+        fresh, repeats = rows, None
         try:
+            stored = _stored_on_dates(rows, batch_id, seen)
+            if stored is not None:
+                repeats = stored.join(rows, "purchase_id", "left_semi").persist()  # few, and looked up once
+                fresh = rows.join(repeats, "purchase_id", "left_anti")
             _write_by_date(fresh.select("purchase_id", "purchase_date"), f"{seen}/batch={batch_id}")
-            rows = _trimmed(fresh).withColumn("hour", hour_of_day("purchased_at"))
-            rows.groupBy(*keys).agg(*[c.alias(n) for n, c in sums.items()]).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
+            counted = _trimmed(fresh).withColumn("hour", hour_of_day("purchased_at")).groupBy(*keys)
+            counted.agg(*[c.alias(n) for n, c in sums.items()]).write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}")
         finally:
-            fresh.unpersist()
+            if repeats is not None:
+                repeats.unpersist()
+            rows.unpersist()
 
-    _each_batch(feed, publish, checkpoint_dir, available_now)
+    _each_batch(valid, publish, checkpoint_dir, available_now)
     return out_path
 
 
@@ -289,7 +305,7 @@ def segment_hourly_demand_table(spark: SparkSession, out_path: str, quantile: fl
 
 def customer_journeys_stream(feed: DataFrame, out_path: str, checkpoint_dir: str, available_now: bool = True) -> str:
     """Pieces of customer journeys, one for each customer, day and batch, logged as purchases arrive."""
-    return _maintained(feed, journeys.PIECE_KEYS, journeys.piece_figures(), out_path, checkpoint_dir, available_now)
+    return _maintained(feed, journeys.PIECE_KEYS, journeys.piece_figures(), out_path, checkpoint_dir, available_now, journeys.JOURNEY_INPUTS)
 
 
 def customer_journeys_table(spark: SparkSession, out_path: str) -> DataFrame:
