@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import duck_rows
+from tests.purchase_rows import frame, purchase
 from ticketlens.operators import recommend
 from ticketlens.plans import published, queries as q
+from ticketlens.session import new_run_dir
 
 
 def test_approx_route_customers_within_five_percent(spark, sf001):
@@ -128,6 +130,27 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, sf001, name):
             assert "PushedFilters: [IsNotNull" in line
 
 
+@pytest.mark.parametrize("name", ["top_recommendations"])
+def test_recommendations_read_the_feed_once(spark, sf001, name):
+    files = getattr(q, name)(spark, sf001).inputFiles()
+    assert files and not any("/purchases.parquet" in f for f in files)  # only the written clean purchases are left to read
+
+
+def test_top_recommendations_over_odd_purchases(spark):
+    # Made-up purchases: repeated, without a time, with padded or blank cities, without customer or carrier, without tickets.
+    rows = [purchase(i, i % 11, 7 + i % 5, " A" if i % 4 else "C", "B ", "XYZ"[i % 3], i % 6, 10 * i) for i in range(60)]
+    untimed = [(*r[:2], None, *r[3:]) for r in (purchase(i, i % 11, 9, "A", "B", "X", 3, 70) for i in range(60, 66))]
+    invalid = [purchase(70, None, 9, "A", "B", "X", 1, 10), purchase(71, 1, 9, "A", "B", None, 1, 10), purchase(72, 1, 9, " ", "B", "X", 1, 10)]
+    folder = new_run_dir(spark, "odd-purchases")
+    frame(spark, [*rows, *rows[:20], *untimed, *untimed[:2], *invalid]).write.parquet(f"{folder}/purchases.parquet")
+    got = q.top_recommendations(spark, folder)
+    want = q.PurchasePipeline(spark, folder).top_recommendations(3)
+    assert got.columns == want.columns and got.count() > 0
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    frame(spark, invalid).write.parquet(f"{folder}/none/purchases.parquet")
+    assert q.top_recommendations(spark, f"{folder}/none").count() == 0
+
+
 def test_opportunity_needs_only_lowest_share_carriers(spark, sf001):
     p = q.PurchasePipeline(spark, sf001)
     trimmed = recommend.top_recommendations(p.demand, p.shares, 3)

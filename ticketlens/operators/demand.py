top_recommendations: remove repeated deliveries once

Symptom: The query shuffled several times its input. On 0.10 GB it was stopped for using over 0.70 GB of disk, with 710 MB shuffled by then.
Evidence: The plan scanned and de-duplicated the feed three times, for the heavy-user threshold, the demand and the carrier shares, and built the activity table a second time just to count purchases per customer.
Fix: Write the needed columns of the clean purchases once and start all three from there. A pipeline over a written table counts customers' purchases from its customer column instead of from activity rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1048 -> 645 s, shuffle 8.89 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 1.57 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4949 -> 2862 s, shuffle 53.17 -> 24.90 GB, spill 0.00 -> 0.00 GB, read 13.83 -> 9.37 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 1113 -> 620 s, shuffle 8.42 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 1.54 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -39,21 +39,25 @@ def flag_activity(
     quantile: float = 0.8,
     segments: DataFrame | None = None,
     min_purchases: int | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Add the customer's ``segment`` and ``is_heavy`` flag to activity rows.
 
     A customer is heavy when their clean purchase count reaches the exact
     ``quantile`` of all customers' counts (or ``min_purchases``).  Counts come
     from a window over the customer's activity rows; the threshold is one row
-    and is broadcast.  Segments come from a (customer_id, segment) table, or are
-    the stand-in ``customer_id mod 8``.
+    and is broadcast.  A caller who can count purchases per customer with less
+    work than from activity rows gives ``counts`` (customer_id, purchases) for
+    it.  Segments come from a (customer_id, segment) table, or are the stand-in
+    ``customer_id mod 8``.
     """
     by_customer = Window.partitionBy("customer_id")
     counted = activity.withColumn("customer_purchases", F.sum("purchases").over(by_customer))
     if min_purchases is not None:
         threshold = activity.sparkSession.range(1).select(F.lit(min_purchases).cast("long").alias("threshold"))
     else:
-        counts = counted.groupBy("customer_id").agg(F.max("customer_purchases").alias("purchases"))
+        if counts is None:
+            counts = counted.groupBy("customer_id").agg(F.max("customer_purchases").alias("purchases"))
         threshold = purchase_count_threshold(counts, quantile)
     flagged = counted.crossJoin(F.broadcast(threshold)).withColumn(
         "is_heavy", F.col("customer_purchases") >= F.col("threshold")

@@ -43,7 +43,9 @@ class PurchasePipeline:
         # A clean table written by the ingest job can be passed in directly; it is already valid
         # and de-duplicated, so the feed-sized shuffle is skipped (and date filters prune files).
         self.clean = clean if clean is not None else _clean(spark, data_dir, PIPELINE_INPUTS)
-        self.flagged = demand.flag_activity(demand.customer_activity(self.clean), segments=segments)
+        # The heavy-user threshold needs one column of a written table, not the activity rows once more.
+        counts = None if clean is None else customers.purchase_counts(clean)
+        self.flagged = demand.flag_activity(demand.customer_activity(self.clean), segments=segments, counts=counts)
         self.shares = recommend.carrier_route_share(self.clean)
         if materialize:
             # For callers that run several actions: the activity and share tables (far smaller
@@ -62,6 +64,12 @@ class PurchasePipeline:
         return recommend.hourly_recommendations(self.demand, self.shares, k)
 
 
+def _pipeline_over_written_purchases(spark: SparkSession, data_dir: str) -> PurchasePipeline:
+    """The pipeline for queries that use demand and shares: the feed is de-duplicated once, and only needed columns are written."""
+    clean = _clean(spark, data_dir, PIPELINE_INPUTS).drop("purchase_id", "origin", "destination")
+    return PurchasePipeline(spark, None, clean=session.materialize(clean, "clean-purchases"))
+
+
 # ------------------------------------------------------------ stored report tables
 
 
@@ -208,7 +216,7 @@ def score_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return PurchasePipeline(spark, data_dir).top_recommendations(3)
+    return _pipeline_over_written_purchases(spark, data_dir).top_recommendations(3)
 
 
 def hourly_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
