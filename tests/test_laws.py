@@ -130,13 +130,13 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, sf001, name):
             assert "PushedFilters: [IsNotNull" in line
 
 
-@pytest.mark.parametrize("name", ["top_recommendations"])
+@pytest.mark.parametrize("name", ["top_recommendations", "recommendation_report"])
 def test_recommendations_read_the_feed_once(spark, sf001, name):
     files = getattr(q, name)(spark, sf001).inputFiles()
     assert files and not any("/purchases.parquet" in f for f in files)  # only the written clean purchases are left to read
 
 
-def test_top_recommendations_over_odd_purchases(spark):
+def test_recommendations_over_odd_purchases(spark):
     # Made-up purchases: repeated, without a time, with padded or blank cities, without customer or carrier, without tickets.
     rows = [purchase(i, i % 11, 7 + i % 5, " A" if i % 4 else "C", "B ", "XYZ"[i % 3], i % 6, 10 * i) for i in range(60)]
     untimed = [(*r[:2], None, *r[3:]) for r in (purchase(i, i % 11, 9, "A", "B", "X", 3, 70) for i in range(60, 66))]
@@ -147,6 +147,8 @@ def test_top_recommendations_over_odd_purchases(spark):
     want = q.PurchasePipeline(spark, folder).top_recommendations(3)
     assert got.columns == want.columns and got.count() > 0
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    report = recommend.recommendation_report(want)
+    assert sorted(map(tuple, q.recommendation_report(spark, folder).collect())) == sorted(map(tuple, report.collect()))
     frame(spark, invalid).write.parquet(f"{folder}/none/purchases.parquet")
     assert q.top_recommendations(spark, f"{folder}/none").count() == 0
 

recommendation_report: start from purchases written once

Symptom: The report shuffled several times its input. On 0.10 GB it was stopped for using over 0.70 GB of disk, with 739 MB shuffled by then.
Evidence: Its plan scanned and de-duplicated the purchase feed three times, for the heavy-user threshold, the demand and the carrier shares.
Fix: Take the recommendations from the written clean purchases, as top_recommendations does.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1171 -> 698 s, shuffle 8.89 -> 4.17 GB, spill 0.00 -> 0.00 GB, read 2.32 -> 1.57 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 5083 -> 2808 s, shuffle 53.17 -> 24.90 GB, spill 0.00 -> 0.00 GB, read 13.83 -> 9.36 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 839 -> 772 MB; with hot keys, at 1 GB of input CPU 1133 -> 696 s, shuffle 8.42 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 2.28 -> 1.54 GB, longest task 17 -> 23 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -228,7 +228,7 @@ def conversion_potential(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommendation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return recommend.recommendation_report(PurchasePipeline(spark, data_dir).top_recommendations(3))
+    return recommend.recommendation_report(_pipeline_over_written_purchases(spark, data_dir).top_recommendations(3))
 
 
 def carrier_opportunity_from_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
